@@ -1 +1,79 @@
-"""Structured Streaming jobs over landed feed pages."""
+"""Structured Streaming jobs over feed pages.
+
+Each query function runs its stream to completion over every page available
+(``trigger(availableNow=True)``) under a fresh folder below the session's
+checkpoint directory, then returns its result as a DataFrame.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smogline.operators.sync import freshness_of
+from smogline.plans.common import conform
+from smogline.sources.tables import load
+from smogline.streaming.ingest import (
+    IngestPaths,
+    dropped_records,
+    freshness_stream,
+    pages_source,
+    read_daily_means,
+    read_store,
+    run_ingest,
+    stored_rows,
+)
+
+STREAM_INGEST = "station bigint, zeit timestamp, pm10 double, pm2_5 double, o3 double, nox double, page_id bigint"
+DROPPED = (
+    "station_id bigint, unparsable_pages bigint, n_records bigint, n_gated bigint, n_repeated bigint, "
+    "n_stale bigint, n_appended bigint"
+)
+DAILY_MEANS = "station_id bigint, parameter string, date date, mean double, n bigint"
+FRESHNESS_STREAM = "station_id bigint, latest_ts timestamp, hours_behind bigint, fresh boolean"
+
+#: Run time of the default freshness state: the end of the data span plus 30 minutes.
+DEFAULT_AS_OF = dt.datetime(2025, 7, 1, 0, 30, tzinfo=dt.timezone.utc)
+
+
+def _ingest(spark: SparkSession, base: str, name: str) -> IngestPaths:
+    paths = IngestPaths.fresh(spark, name)
+    run_ingest(spark, pages_source(base), stored_rows(spark, base), paths)
+    return paths
+
+
+def feed_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Rows the streaming ingest appends to the store over the whole stream."""
+    paths = _ingest(spark, base, "feed_stream_ingest")
+    return conform(read_store(spark, paths), STREAM_INGEST)
+
+
+def feed_dropped_records(spark: SparkSession, base: str) -> DataFrame:
+    """Per station: feed records kept and dropped by the streaming ingest, and why."""
+    paths = _ingest(spark, base, "feed_dropped_records")
+    out = dropped_records(load(spark, base, "feed_pages"), read_store(spark, paths))
+    return conform(out, DROPPED)
+
+
+def feed_daily_means_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Daily means of the ingested feed rows, maintained batch by batch."""
+    paths = _ingest(spark, base, "feed_daily_means_stream")
+    return conform(read_daily_means(spark, paths), DAILY_MEANS)
+
+
+def feed_freshness_stream(spark: SparkSession, base: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Freshness per station after the whole page stream: its newest stored or
+    appended hour against ``as_of``."""
+    paths = IngestPaths.fresh(spark, "feed_freshness_stream")
+    snapshot = f"{paths.root}/running"
+    freshness_stream(spark, pages_source(base), paths.checkpoint, snapshot)
+    feed = spark.read.parquet(snapshot)
+    stored = stored_rows(spark, base).groupBy(F.col("station").alias("station_id")).agg(
+        F.max("zeit").alias("store_latest")
+    )
+    latest = stored.join(feed, "station_id", "full").select(
+        "station_id", F.greatest("store_latest", "feed_latest").alias("latest_ts")
+    )
+    return conform(freshness_of(latest, as_of, "station_id"), FRESHNESS_STREAM)
