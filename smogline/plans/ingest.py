@@ -105,8 +105,9 @@ def export_rejects(spark: SparkSession, base: str) -> DataFrame:
 
 def onboard_station_history(spark: SparkSession, base: str) -> DataFrame:
     """A new station's full history: its export, then newer feed rows."""
-    exported = ex.export_rows(load(spark, base, "export_lines")).withColumn("nox", F.lit(None).cast("double"))
-    stations = exported.select("station").distinct()
+    lines = load(spark, base, "export_lines")
+    exported = ex.export_rows(lines).withColumn("nox", F.lit(None).cast("double"))
+    stations = lines.select(F.col("station_id").alias("station")).distinct()
     feed = fd.feed_normalized(load(spark, base, "feed_pages")).join(stations, "station", "left_semi")
     newer = fd.newer_than_stored(feed, exported)
     return conform(exported.unionByName(newer), FEED_ROWS)
