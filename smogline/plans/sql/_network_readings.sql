@@ -9,8 +9,7 @@ obs_norm AS (
 valid AS (SELECT lower(trim(parameter)) AS parameter, valid_from FROM pollutants),
 readings AS (
   SELECT DISTINCT o.station_id, o.parameter, o.zeit,
-         CASE WHEN v.valid_from IS NULL
-                OR CAST((o.zeit AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS DATE) >= v.valid_from
+         CASE WHEN NOT coalesce(CAST((o.zeit AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS DATE) < v.valid_from, FALSE)
               THEN o.value END AS value
   FROM obs_norm o LEFT JOIN valid v ON o.parameter = v.parameter
 ),

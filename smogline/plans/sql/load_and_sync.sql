@@ -7,8 +7,7 @@ long AS (
 valid AS (SELECT lower(trim(parameter)) AS parameter, valid_from FROM pollutants),
 rd AS (
   SELECT DISTINCT o.station, o.zeit, o.parameter,
-         CASE WHEN v.valid_from IS NULL
-                OR CAST((o.zeit AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS DATE) >= v.valid_from
+         CASE WHEN NOT coalesce(CAST((o.zeit AT TIME ZONE 'UTC') + INTERVAL 1 HOUR AS DATE) < v.valid_from, FALSE)
               THEN o.value END AS value
   FROM long o LEFT JOIN valid v ON o.parameter = v.parameter
 )

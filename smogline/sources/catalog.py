@@ -13,6 +13,12 @@ from pyspark.sql import functions as F
 #: Largest catalogue that is broadcast to every task.
 BROADCAST_MAX_ROWS = 200_000
 
+#: Customary order of the network's parameters in wide tables.
+PARAMETER_ORDER = [
+    "pm10", "pm2_5", "pm1", "o3", "no2", "no", "nox", "so2", "co", "benzene", "toluene", "xylene",
+    "nh3", "bc", "pn", "temp", "rh", "ws",
+]
+
 #: Limit basis per aggregation field of the parameter catalogue:
 #: annual mean (jahr), daily mean (datum), hourly value (stunde).
 BASIS_BY_FIELD = {"jahr": "year", "datum": "day", "stunde": "hour"}

@@ -29,12 +29,13 @@ READING_COLUMNS = ["station_id", "parameter", "zeit", "value"]
 def mask_invalid(df: DataFrame, pollutants: DataFrame, offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     """Blank values dated before their parameter's ``valid_from``; rows stay.
 
-    Unknown parameters have no validity start and are kept as they are.
+    Unknown parameters have no validity start, and a row without a time is
+    not known to be early; both keep their values.
     """
     valid = broadcast_checked(validity(pollutants))
     joined = df.join(valid, "parameter", "left")
-    keep = F.col("valid_from").isNull() | (local_date("zeit", offset_hours) >= F.col("valid_from"))
-    return joined.withColumn("value", F.when(keep, F.col("value"))).drop("valid_from")
+    before = F.coalesce(local_date("zeit", offset_hours) < F.col("valid_from"), F.lit(False))
+    return joined.withColumn("value", F.when(~before, F.col("value"))).drop("valid_from")
 
 
 def clean_readings(
