@@ -45,6 +45,12 @@ def local_hour(ts: str | Column, offset_hours: int = DEFAULT_OFFSET_HOURS) -> Co
 
 def wall_time(ts: str | Column, offset_hours: int = DEFAULT_OFFSET_HOURS) -> Column:
     """Local wall time of an instant as a zone-less timestamp."""
+    of_day = F.pmod(local_micros(ts, offset_hours), F.lit(_MICROS_PER_DAY))
+    return F.timestamp_add("MICROSECOND", of_day, local_date(ts, offset_hours).cast("timestamp_ntz"))
+
+
+def wall_hour(ts: str | Column, offset_hours: int = DEFAULT_OFFSET_HOURS) -> Column:
+    """Local wall time truncated to the hour, as a zone-less timestamp."""
     return F.timestamp_add(
         "HOUR", local_hour(ts, offset_hours), local_date(ts, offset_hours).cast("timestamp_ntz")
     )
