@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest catalogue that is broadcast to every task.
+#: Largest catalogue that is broadcast to every task, by rows and by the
+#: optimizer's size estimate.
 BROADCAST_MAX_ROWS = 200_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
 #: Customary order of the network's parameters in wide tables.
 PARAMETER_ORDER = [
@@ -24,12 +26,30 @@ PARAMETER_ORDER = [
 BASIS_BY_FIELD = {"jahr": "year", "datum": "day", "stunde": "hour"}
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it holds at most ``max_rows`` rows, else leave the
-    join strategy to the planner (sort-merge or shuffled hash join)."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df``, or None when it has none.
+
+    File sources report their size on disk; a source without statistics
+    reports Spark's default, which is treated as unknown.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    default = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    return None if size >= default else size
+
+
+def broadcast_checked(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Broadcast ``df`` only behind a size check, else leave the join strategy
+    to the planner (sort-merge or shuffled hash join).
+
+    The check uses the optimizer's estimate when there is one, which costs no
+    job; otherwise it counts the rows.
+    """
+    size = estimated_bytes(df)
+    if size is not None:
+        return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def station_catalog(stations: DataFrame) -> DataFrame:
