@@ -3,19 +3,24 @@
 Spark's exact ``percentile`` merges each group's value counts in a single
 task.  That is fine for a station-year (bounded by the hours of a year) but
 not for a pool of the whole network, where one parameter can hold a large
-share of all rows.  :func:`exact_percentiles` finds the same interpolated
+share of all rows.  :func:`exact_distribution` finds the same interpolated
 values with a distributed rank computation:
 
-1. count rows per (group, value) - partial aggregation collapses repeats
-   before the shuffle;
-2. range-partition those counts by (group, value), so that a hot group is
-   split over many tasks, and take running sums inside each task;
-3. add the running totals of the preceding tasks (a table of one row per task
-   and group) to get each value's global rank interval;
+1. count rows per (group, value) - the partial aggregate collapses repeats
+   before the shuffle - and store that reduced table once in the checkpoint
+   folder, since every later step reads it;
+2. cut each group's value range into equal-width bins; a hot group is thus
+   spread over many tasks, and each task takes running counts of its bin in
+   value order;
+3. add the counts of the lower bins of the group (a table of one row per
+   group and bin) to get each value's global rank interval;
 4. pick the values at ranks ``floor(p*(n-1))`` and ``ceil(p*(n-1))`` with a
    broadcast join against the (group, fraction) targets, and interpolate as
    ``percentile`` does.
 
+Every step is a deterministic function of the stored counts, so a branch
+recomputed after a lost executor gives the same ranks.
+
 :func:`approx_percentiles` is the one-pass alternative: ``percentile_approx``
 is a mergeable sketch of bounded size per group.  Its answer is one of the
 sample values, so for small groups, where a rank error of one already leaves
@@ -27,46 +32,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogline.checkpoints import materialize
 
-def _shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+#: Value bins per group for the rank computation.
+DEFAULT_BINS = 1024
 
 
-def exact_percentiles(
+def exact_distribution(
     df: DataFrame,
     keys: list[str],
     value: str,
     fractions: list[tuple[str, float]],
-    num_partitions: int | None = None,
+    bins: int = DEFAULT_BINS,
 ) -> DataFrame:
-    """Exact percentiles per group, as columns named by ``fractions``.
+    """n, mean, min, max and exact percentiles per group.
 
-    Same definition as ``percentile``: linear interpolation at rank
-    ``p * (n - 1)`` of the sorted non-NULL values.  The (group, fraction)
-    target table is broadcast; callers key by few groups (for example
-    parameter and year), which bounds it.
+    Percentiles follow ``percentile``: linear interpolation at rank
+    ``p * (n - 1)`` of the sorted non-NULL values.  The per-group tables
+    (one row per group, and per group and fraction) are broadcast; callers key
+    by few groups, such as parameter and year, which bounds them.
     """
-    parts = num_partitions or _shuffle_partitions(df)
-    counts = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+    counts = materialize(
+        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
     )
-    ranged = counts.repartitionByRange(parts, *[F.col(k) for k in keys], F.col(value)).withColumn(
-        "_pid", F.spark_partition_id()
+    groups = counts.groupBy(*keys).agg(
+        F.sum("_c").alias("n"),
+        (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias("mean"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
     )
-    running = Window.partitionBy("_pid", *keys).orderBy(value).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    ranged = ranged.withColumn("_local", F.sum("_c").over(running))
-
-    per_task = ranged.groupBy("_pid", *keys).agg(F.sum("_c").alias("_pc"))
-    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select(
-        "_pid", *keys, F.coalesce(F.sum("_pc").over(before), F.lit(0)).alias("_off")
+    width = (F.col("max") - F.col("min")) / F.lit(bins)
+    bin_of = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("min")) / width), F.lit(bins - 1))).otherwise(0)
+    binned = counts.join(F.broadcast(groups.select(*keys, "min", "max")), keys).select(
+        *keys, value, "_c", bin_of.cast("int").alias("_bin")
     )
+    per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_bc"))
+    lower = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bin.select(*keys, "_bin", F.coalesce(F.sum("_bc").over(lower), F.lit(0)).alias("_off"))
+    running = Window.partitionBy(*keys, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranks = (
-        ranged.join(offsets, ["_pid", *keys])
+        binned.withColumn("_local", F.sum("_c").over(running))
+        .join(offsets, [*keys, "_bin"])
         .withColumn("_hi", F.col("_off") + F.col("_local"))
         .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
         .select(*keys, value, "_lo", "_hi")
@@ -75,14 +81,9 @@ def exact_percentiles(
     wanted = F.array(
         *[F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_f")) for name, p in fractions]
     )
-    totals = counts.groupBy(*keys).agg(F.sum("_c").alias("_n"))
-    pos = F.col("_f") * (F.col("_n") - 1)
-    targets = totals.select(*keys, "_n", F.inline(wanted)).select(
-        *keys,
-        "_name",
-        pos.alias("_pos"),
-        F.floor(pos).alias("_k1"),
-        F.ceil(pos).alias("_k2"),
+    pos = F.col("_f") * (F.col("n") - 1)
+    targets = groups.select(*keys, "n", F.inline(wanted)).select(
+        *keys, "_name", pos.alias("_pos"), F.floor(pos).alias("_k1"), F.ceil(pos).alias("_k2")
     )
     # ranks are 1-based; targets are 0-based positions
     r1 = F.col("_k1") + 1
@@ -101,10 +102,20 @@ def exact_percentiles(
     interpolated = F.when(F.col("_k1") == F.col("_k2"), F.col("_v1")).otherwise(
         (F.col("_k2") - F.col("_pos")) * F.col("_v1") + (F.col("_pos") - F.col("_k1")) * F.col("_v2")
     )
-    picked = picked.select(*keys, "_name", interpolated.alias("_q"))
-    return picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name, _ in fractions]
+    pct = (
+        picked.select(*keys, "_name", interpolated.alias("_q"))
+        .groupBy(*keys)
+        .agg(*[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name, _ in fractions])
     )
+    return groups.join(pct, keys)
+
+
+def exact_percentiles(
+    df: DataFrame, keys: list[str], value: str, fractions: list[tuple[str, float]], bins: int = DEFAULT_BINS
+) -> DataFrame:
+    """Exact percentiles per group, as columns named by ``fractions``."""
+    out = exact_distribution(df, keys, value, fractions, bins)
+    return out.select(*keys, *[name for name, _ in fractions])
 
 
 def approx_percentiles(

@@ -25,13 +25,13 @@ restart resumes after the last committed batch, losing and repeating nothing.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from smogline.checkpoints import checkpoint_root
 from smogline.functions.calendar import local_date
 from smogline.sources import feed as fd
 from smogline.sources.tables import SCHEMAS, STORE_PARAMETERS
@@ -39,22 +39,6 @@ from smogline.sources.tables import SCHEMAS, STORE_PARAMETERS
 FEED_VALUES = ["pm10", "pm2_5", "o3", "nox"]
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
-
-    Only a local session without that setting gets a fresh folder of its own;
-    a cluster session must name a shared folder.
-    """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming jobs")
-    root = tempfile.mkdtemp(prefix="smogline-checkpoints-")
-    spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 @dataclass(frozen=True)
 class IngestPaths:
     """Folders of one ingest pipeline: its stream checkpoint and its outputs."""

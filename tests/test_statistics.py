@@ -49,15 +49,15 @@ def test_year_coverage_counts_distinct_months(spark):
     assert out == {2019: (8, False), 2020: (9, True)}
 
 
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_exact_percentiles_match_percentile_with_a_hot_group(spark, parts):
+@pytest.mark.parametrize("bins", [1, 3, 1024])
+def test_exact_percentiles_match_percentile_with_a_hot_group(spark, bins):
     rng = random.Random(7)
     rows = [("hot", float(rng.randint(0, 300)) / 10) for _ in range(4000)]
     rows += [("cold", float(rng.randint(0, 50))) for _ in range(7)]
     rows += [("one", 4.25), ("tied", 2.0), ("tied", 2.0), ("tied", 2.0), ("nulls", None), ("nulls", 1.0)]
     df = spark.createDataFrame(rows, "g string, value double").repartition(5)
     fr = [("p05", 0.05), ("p50", 0.5), ("p95", 0.95), ("p99", 0.99), ("p00", 0.0), ("p100", 1.0)]
-    got = {r.g: r for r in quantiles.exact_percentiles(df, ["g"], "value", fr, num_partitions=parts).collect()}
+    got = {r.g: r for r in quantiles.exact_percentiles(df, ["g"], "value", fr, bins=bins).collect()}
     brute = df.groupBy("g").agg(F.percentile("value", F.array(*[F.lit(p) for _, p in fr])).alias("q")).collect()
     assert set(got) == {r.g for r in brute}
     for r in brute:
