@@ -210,3 +210,46 @@ def station_breach_ranking(counted: DataFrame, k: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= k).select(
         "parameter", "limit_name", F.col("rank").cast("int").alias("rank"), "station_id", "year", "n_above"
     )
+
+
+def data_capture(readings: DataFrame, offset_hours: int = cal.DEFAULT_OFFSET_HOURS) -> DataFrame:
+    """Share of a local year's hours that hold a value, per station and parameter.
+
+    An hour counts once even when it holds several distinct values.  The
+    year's length is that of the calendar year (8,760 or 8,784 hours).
+    """
+    hours = (
+        readings.where(F.col("value").isNotNull())
+        .select("station_id", "parameter", "zeit")
+        .distinct()
+        .groupBy("station_id", "parameter", F.year(cal.local_date("zeit", offset_hours)).alias("year"))
+        .agg(F.count(F.lit(1)).alias("hours_with_value"))
+    )
+    first = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    in_year = (F.datediff(F.add_months(first, 12), first) * 24).cast("int")
+    return hours.select(
+        "station_id", "parameter", "year", "hours_with_value", in_year.alias("hours_in_year"),
+        pct_share("hours_with_value", in_year).alias("capture_pct"),
+    )
+
+
+def exceedance_episodes(
+    readings: DataFrame, pollutants: DataFrame, offset_hours: int = cal.DEFAULT_OFFSET_HOURS
+) -> DataFrame:
+    """Runs of consecutive local dates whose daily mean is above a daily limit.
+
+    Gaps and islands: among the days above, ``date - row_number`` is constant
+    within a run.  The window covers one series and limit, bounded by the days
+    of the record.
+    """
+    limits = _limits(pollutants, "day")
+    days = daily_means(_for_limited(readings, limits), offset_hours).join(limits, "parameter")
+    above = days.where(F.col("mean") > F.col("threshold"))
+    order = Window.partitionBy("station_id", "parameter", "limit_name").orderBy("date")
+    islands = above.withColumn("_run", F.date_sub("date", F.row_number().over(order).cast("int")))
+    return islands.groupBy("station_id", "parameter", "limit_name", "_run").agg(
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("n_days"),
+        F.max("mean").alias("max_mean"),
+    ).drop("_run")

@@ -103,3 +103,22 @@ def station_breach_ranking(spark: SparkSession, base: str) -> DataFrame:
     p = pollutants(spark, base)
     counted = co.daily_exceedances(readings, p).unionByName(co.hourly_exceedances(readings, p))
     return conform(co.station_breach_ranking(counted), RANKING)
+
+
+DATA_CAPTURE = (
+    "station_id bigint, parameter string, year int, hours_with_value bigint, hours_in_year int, capture_pct double"
+)
+EPISODES = (
+    "station_id bigint, parameter string, limit_name string, first_date date, last_date date, n_days bigint, "
+    "max_mean double"
+)
+
+
+def data_capture(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each local year's hours with a valid value, per series."""
+    return conform(co.data_capture(network_readings(spark, base)), DATA_CAPTURE)
+
+
+def exceedance_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of consecutive days above each daily limit, per station."""
+    return conform(co.exceedance_episodes(network_readings(spark, base), pollutants(spark, base)), EPISODES)

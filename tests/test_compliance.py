@@ -85,3 +85,23 @@ def test_breach_ranking_keeps_ten_per_limit(spark):
     out = co.station_breach_ranking(df).orderBy("rank").collect()
     assert [r.rank for r in out] == list(range(1, 11))
     assert [(r.station_id, r.n_above) for r in out[:3]] == [(3, 3), (7, 3), (11, 3)]
+
+
+def test_data_capture_counts_hours_once(spark):
+    rows = [(1, "p", local(2020, 1, 1, 0), 1.0), (1, "p", local(2020, 1, 1, 0), 2.0),
+            (1, "p", local(2020, 1, 1, 1), None), (1, "p", local(2021, 5, 1, 1), 3.0)]
+    out = {r.year: r for r in co.data_capture(readings(spark, rows)).collect()}
+    assert (out[2020].hours_with_value, out[2020].hours_in_year) == (1, 8784)
+    assert out[2021].hours_in_year == 8760
+    assert out[2020].capture_pct == pytest.approx(100 / 8784)
+
+
+def test_exceedance_episodes_split_at_gaps(spark):
+    cat = pollutants(spark, [("p", "daily", "datum", 3, 50.0)])
+    means = {1: 60.0, 2: 70.0, 3: 40.0, 4: 55.0, 5: None, 6: 80.0, 7: 90.0, 8: 51.0}
+    rows = [(1, "p", local(2020, 5, day, 12), v) for day, v in means.items()]
+    out = sorted(
+        (r.first_date.day, r.last_date.day, r.n_days, r.max_mean)
+        for r in co.exceedance_episodes(readings(spark, rows), cat).collect()
+    )
+    assert out == [(1, 2, 2, 70.0), (4, 4, 1, 55.0), (6, 8, 3, 90.0)]
