@@ -25,6 +25,6 @@ def expand(text: str) -> str:
     return _PLACEHOLDER.sub(lambda m: _fragment(m.group(1)), text)
 
 
-def oracle_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query file."""
     return {p.stem: expand(p.read_text()) for p in sorted(SQL_DIR.glob("[!_]*.sql"))}
