@@ -128,18 +128,23 @@ def approx_percentiles(
 ) -> DataFrame:
     """``n`` and approximate percentiles per group in one sketch pass.
 
-    The rank error of ``percentile_approx`` is at most ``n / accuracy``.
-    Groups with fewer than ``exact_below`` values are recomputed exactly, a
-    bounded amount of work per group.  The group tables are broadcast; the
-    caller's keys must bound the number of groups.
+    The rank error of ``percentile_approx`` is at most ``n / accuracy``.  Its
+    per-group results (one row per group) are stored once; only if some group
+    holds fewer than ``exact_below`` values is a second pass made, computing
+    those groups exactly - a bounded amount of work per group.  The group
+    tables are broadcast; the caller's keys must bound the number of groups.
     """
     present = df.where(F.col(value).isNotNull())
     fr = F.array(*[F.lit(float(p)) for _, p in fractions])
-    sketch = present.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(value, fr, accuracy).alias("_apx"),
+    sketch = materialize(
+        present.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.percentile_approx(value, fr, accuracy).alias("_apx"),
+        )
     )
     small = sketch.where(F.col("n") < exact_below).select(*keys)
+    if small.isEmpty():
+        return sketch.select(*keys, "n", *[F.col("_apx")[i].alias(name) for i, (name, _) in enumerate(fractions)])
     exact = (
         present.join(F.broadcast(small), keys, "left_semi")
         .groupBy(*keys)
@@ -149,8 +154,5 @@ def approx_percentiles(
     return joined.select(
         *keys,
         "n",
-        *[
-            F.coalesce(F.col("_ex")[i], F.col("_apx")[i]).alias(name)
-            for i, (name, _) in enumerate(fractions)
-        ],
+        *[F.coalesce(F.col("_ex")[i], F.col("_apx")[i]).alias(name) for i, (name, _) in enumerate(fractions)],
     )
