@@ -84,3 +84,15 @@ def test_approx_percentiles_stay_within_the_rank_band(spark):
         assert approx[g].n == n
         for name, p in fr:
             assert exact(p - 0.01) - 1e-9 <= approx[g][name] <= exact(p + 0.01) + 1e-9, (g, name)
+
+
+def test_approx_percentiles_of_large_groups_only(spark):
+    rng = random.Random(5)
+    rows = [("a", rng.uniform(0, 100)) for _ in range(5000)] + [("b", rng.expovariate(0.1)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "g string, value double")
+    out = {r.g: r for r in quantiles.approx_percentiles(df, ["g"], "value", [("a50", 0.5)]).collect()}
+    for g in ("a", "b"):
+        values = sorted(v for k, v in rows if k == g)
+        n = len(values)
+        lo, hi = values[int(0.49 * (n - 1))], values[int(0.51 * (n - 1)) + 1]
+        assert out[g].n == n and lo <= out[g].a50 <= hi
