@@ -139,6 +139,13 @@ def sync_store_job(spark: SparkSession, base: str, store_dir: str, quarantine_di
     return _store(spark, base, store_dir)
 
 
+def export_load_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
+    """Load the CSV export lines into the store partitioned by local year, and
+    quarantine the lines that cannot be loaded; reruns replace both."""
+    sinks.write_table(export_rejects(spark, base), quarantine_dir)
+    sinks.write_by_year(export_initial_load(spark, base), store_dir)
+
+
 def onboard_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
     """On-board export stations: quarantine bad lines and pages, then write
     each station's history to the store partitioned by local year."""

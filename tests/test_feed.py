@@ -111,3 +111,24 @@ def test_stream_restart_loses_and_repeats_nothing(spark, scratch):
     dropped = dropped_records(pages, read_store(spark, paths)).collect()[0]
     assert dropped.unparsable_pages == 1
     assert (dropped.n_records, dropped.n_gated, dropped.n_repeated, dropped.n_stale, dropped.n_appended) == (8, 1, 1, 2, 4)
+
+
+def test_freshness_stream_restarts_from_its_checkpoint(spark, scratch):
+    from smogline.streaming.ingest import freshness_stream
+
+    pages = _pages(spark)
+    landing = os.path.join(scratch, "landing")
+    for pid in (1, 2):
+        pages.where(F.col("page_id") == pid).coalesce(1).write.parquet(os.path.join(landing, f"p{pid}"))
+    ckpt, snap = os.path.join(scratch, "ckpt"), os.path.join(scratch, "snap")
+    source = os.path.join(landing, "*")
+    freshness_stream(spark, source, ckpt, snap)
+    assert spark.read.parquet(snap).collect()[0].feed_latest.hour == 12
+    for pid in (3, 4, 5):
+        pages.where(F.col("page_id") == pid).coalesce(1).write.parquet(os.path.join(landing, f"p{pid}"))
+    freshness_stream(spark, source, ckpt, snap)
+    resumed = spark.read.parquet(snap).collect()
+    fresh_snap = os.path.join(scratch, "snap_all")
+    freshness_stream(spark, source, os.path.join(scratch, "ckpt_all"), fresh_snap)
+    assert [tuple(r) for r in resumed] == [tuple(r) for r in spark.read.parquet(fresh_snap).collect()]
+    assert resumed[0].feed_latest.hour == 14

@@ -68,3 +68,44 @@ def test_drop_empty_columns(spark):
     df = spark.createDataFrame([(1, float("nan"), None), (2, float("nan"), None)], "a int, b double, c string")
     assert catalog.rs.drop_empty_columns(df).columns == ["a"]
     assert catalog.rs.drop_empty_columns(df.withColumn("b", F.lit(1.0))).columns == ["a", "b"]
+
+
+def test_export_load_and_onboard_jobs(spark, tiny, scratch):
+    store = os.path.join(scratch, "export_store")
+    quarantine = os.path.join(scratch, "export_rejects")
+    ingest.export_load_job(spark, tiny, store, quarantine)
+    ingest.export_load_job(spark, tiny, store, quarantine)
+    loaded = spark.read.parquet(store)
+    assert loaded.count() == ingest.export_initial_load(spark, tiny).count()
+    assert spark.read.parquet(quarantine).count() == ingest.export_rejects(spark, tiny).count()
+    years = {r.year for r in loaded.select("year").distinct().collect()}
+    assert years == {r.y for r in ingest.export_initial_load(spark, tiny).select(
+        F.year(F.from_utc_timestamp("zeit", "+01:00")).alias("y")).distinct().collect()}
+
+    onboard = os.path.join(scratch, "onboard")
+    ingest.onboard_job(spark, tiny, onboard, os.path.join(scratch, "onboard_q"))
+    assert spark.read.parquet(onboard).count() == ingest.onboard_station_history(spark, tiny).count()
+
+
+def test_load_and_sync_job_records_freshness_first(spark, tiny, scratch):
+    import datetime as dt
+
+    store = os.path.join(scratch, "sync_store")
+    fresh_dir = os.path.join(scratch, "fresh")
+    as_of = dt.datetime(2025, 7, 1, 0, 30, tzinfo=dt.timezone.utc)
+    out = ingest.load_and_sync_job(spark, tiny, store, os.path.join(scratch, "q"), fresh_dir, as_of)
+    fresh = spark.read.parquet(fresh_dir)
+    assert fresh.exceptAll(ingest.freshness(spark, tiny, as_of)).count() == 0
+    assert out.count() == ingest.load_and_sync(spark, tiny).count()
+    # a second run finds the store in step: nothing new is appended
+    appended = spark.read.parquet(store).count()
+    ingest.load_and_sync_job(spark, tiny, store, os.path.join(scratch, "q"), fresh_dir, as_of)
+    assert spark.read.parquet(store).count() == appended
+
+
+def test_stats_export_job_sorted_csv(spark, tiny, scratch):
+    out = os.path.join(scratch, "stats_export")
+    statistics.stats_yearly_export_job(spark, tiny, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns[:3] == ["station_id", "parameter", "year"]
+    assert back.count() == statistics.stats_yearly(spark, tiny).count()
