@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from smogline.checkpoints import checkpoint_root
 from smogline.functions.calendar import local_date
 from smogline.sources import feed as fd
-from smogline.sources.tables import SCHEMAS, STORE_PARAMETERS
+from smogline.sources.tables import SCHEMAS, STORE_PARAMETERS, load
 
 FEED_VALUES = ["pm10", "pm2_5", "o3", "nox"]
 
@@ -315,6 +315,4 @@ def pages_source(base: str) -> str:
 
 
 def stored_rows(spark: SparkSession, base: str) -> DataFrame:
-    from smogline.sources.tables import load
-
     return load(spark, base, "measurements").select("station", "zeit", *STORE_PARAMETERS)
