@@ -52,6 +52,21 @@ def broadcast_checked(
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def broadcast_counted(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Store a small derived table once and broadcast it if its row count is
+    within ``max_rows``; beyond that the planner picks a shuffle join.
+
+    For one-row-per-key tables derived from large inputs (a station's latest
+    hour, a file's header), whose size estimate is the input's: counting the
+    stored rows proves the bound, and the join never shuffles the large side
+    by a key that may hold a large share of its rows.
+    """
+    from smogline.checkpoints import materialize
+
+    stored = materialize(df)
+    return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
 def station_catalog(stations: DataFrame) -> DataFrame:
     """Stations in canonical form for lookups; names lose surrounding blanks."""
     return stations.select(

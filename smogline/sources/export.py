@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.sources.catalog import broadcast_checked
+from smogline.sources.catalog import broadcast_counted
 from smogline.sources.feed import parse_iso_instant
 
 #: Export header names of the time column and of the three loaded values.
@@ -46,7 +46,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """
     unique = lines.dropDuplicates(["file_name", "line_no"])
     text = _clean(F.col("line"))
-    headers = broadcast_checked(
+    headers = broadcast_counted(
         unique.where(F.col("line_no") == 1).select("file_name", _fields(text).alias("header"))
     )
     body = unique.where(F.col("line_no") > 1).select(

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smogline.sources.catalog import broadcast_counted
+
 #: Feed field names of the four pollutants, and the stored column each fills.
 FEED_FIELDS = [
     ("pm10_stundenmittelwerte_ug_m3", "pm10"),
@@ -104,9 +106,9 @@ def newer_than_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows strictly later than their station's latest stored ``zeit``; all
     rows of stations without stored rows.
 
-    The high-water marks form one row per station; no hint is given, so the
-    planner broadcasts them behind its size threshold and shuffles beyond it.
+    The high-water marks form one row per station: they are stored once and
+    broadcast behind a row count, so the rows are never shuffled by station.
     """
-    hwm = stored.groupBy("station").agg(F.max("zeit").alias("_hwm"))
+    hwm = broadcast_counted(stored.groupBy("station").agg(F.max("zeit").alias("_hwm")))
     joined = rows.join(hwm, "station", "left")
     return joined.where(F.col("_hwm").isNull() | (F.col("zeit") > F.col("_hwm"))).drop("_hwm")
