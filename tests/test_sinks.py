@@ -109,3 +109,26 @@ def test_stats_export_job_sorted_csv(spark, tiny, scratch):
     back = spark.read.option("header", True).csv(out)
     assert back.columns[:3] == ["station_id", "parameter", "year"]
     assert back.count() == statistics.stats_yearly(spark, tiny).count()
+
+
+def test_copies_collapse_before_the_shuffle(spark, tiny):
+    plan = _plan(statistics.stats_yearly(spark, tiny)).splitlines()
+    exchange = next(i for i, line in enumerate(plan) if "Exchange hashpartitioning(" in line and "zeit" in line)
+    below = [line for line in plan[exchange + 1:] if "Exchange" in line or "HashAggregate" in line or "Scan" in line]
+    assert "HashAggregate" in below[0]
+
+
+def test_a_hot_block_of_copies_counts_once(spark):
+    from smogline.operators import statistics as st
+    from smogline.sources.readings import observation_readings
+
+    from .helpers import local, pollutants
+
+    # made-up observations: one station repeats the same hours many times over
+    rows = [(1, "PM10", local(2020, 1, 1, h % 24), float(h % 24)) for h in range(24 * 400)]
+    rows += [(2, " pm10", local(2020, 1, 1, h), float(h)) for h in range(24)]
+    obs = spark.createDataFrame(rows, "station_id bigint, parameter string, zeit timestamp, value double")
+    cat = spark.createDataFrame([("pm10", "PM10", "ug", "pm10", None, None, None)], pollutants(spark).schema)
+    readings = observation_readings(obs.repartition(6), cat)
+    out = {r.station_id: (r.n, r.mean) for r in st.stats_by(readings, "date").collect()}
+    assert out == {1: (24, 11.5), 2: (24, 11.5)}
