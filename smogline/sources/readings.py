@@ -81,3 +81,18 @@ def store_readings(
     """Readings of the stored wide table, cleaned like the observations."""
     long = unpivot_store(measurements)
     return clean_readings(long, pollutants, offset_hours)
+
+
+def load_readings_store(spark, path: str, first_year: int | None = None, last_year: int | None = None) -> DataFrame:
+    """Cleaned readings written by the readings store job, optionally limited
+    to local years (partition pruning skips the other years' folders).
+
+    The store is already cleaned and de-duplicated, so operators can run on it
+    directly without another de-duplication shuffle.
+    """
+    df = spark.read.parquet(path)
+    if first_year is not None:
+        df = df.where(F.col("year") >= first_year)
+    if last_year is not None:
+        df = df.where(F.col("year") <= last_year)
+    return df.select(*READING_COLUMNS)

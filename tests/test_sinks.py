@@ -132,3 +132,14 @@ def test_a_hot_block_of_copies_counts_once(spark):
     readings = observation_readings(obs.repartition(6), cat)
     out = {r.station_id: (r.n, r.mean) for r in st.stats_by(readings, "date").collect()}
     assert out == {1: (24, 11.5), 2: (24, 11.5)}
+
+
+def test_readings_store_loads_back_clean_and_pruned(spark, tiny, scratch):
+    from smogline.sources.readings import load_readings_store
+
+    out = os.path.join(scratch, "clean")
+    ingest.write_readings_job(spark, tiny, out)
+    back = load_readings_store(spark, out, 2015, 2016)
+    assert "PartitionFilters: [isnotnull(year" in _plan(back)
+    expected = ingest.write_readings(spark, tiny).where("year between 2015 and 2016").select(*back.columns)
+    assert back.exceptAll(expected).count() == 0 and expected.exceptAll(back).count() == 0
