@@ -57,3 +57,32 @@ def pct_share(part: str | Column, whole: str | Column) -> Column:
     p = F.col(part) if isinstance(part, str) else part
     w = F.col(whole) if isinstance(whole, str) else whole
     return F.try_divide(p.cast("double") * F.lit(100.0), w.cast("double"))
+
+
+#: Resolution of threshold tests on means: values are compared in millionths
+#: of their unit, where sums of measured values are exact integers.
+MICRO_UNITS = 1_000_000
+
+
+def micro_units(value: str | Column) -> Column:
+    """A value in millionths of its unit, as an exact 64-bit integer."""
+    v = F.col(value) if isinstance(value, str) else value
+    return F.round(v * F.lit(MICRO_UNITS)).cast("long")
+
+
+def exact_sum(value: str = "value") -> Column:
+    """Sum of the non-missing values in millionths, for exact mean tests."""
+    return F.sum(micro_units(value))
+
+
+def mean_above(sum_units: str | Column, n: str | Column, threshold: str | Column) -> Column:
+    """Whether sum / n is strictly above ``threshold``, decided in integers.
+
+    Floating-point summation order can move a mean that equals a threshold
+    just above or below it; ``sum > threshold * n`` in millionths cannot.
+    NULL when there is no value or no threshold.
+    """
+    s = F.col(sum_units) if isinstance(sum_units, str) else sum_units
+    c = F.col(n) if isinstance(n, str) else n
+    t = micro_units(threshold)
+    return F.when(c > 0, s > t * c)

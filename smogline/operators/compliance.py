@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.functions import calendar as cal
-from smogline.functions.stats import pct_share
+from smogline.functions.stats import exact_sum, mean_above, pct_share
 from smogline.sources.catalog import broadcast_checked, limits_on
 
 _COUNT_COLUMNS = ["n_above", "n_not_above", "n_missing", "pct_above", "breached"]
@@ -46,13 +46,14 @@ def annual_exceedances(
     per_year = rows.groupBy("station_id", "parameter", F.year(d).alias("year")).agg(
         F.avg("value").alias("mean"),
         F.count("value").alias("n"),
+        exact_sum().alias("_sum_u"),
         F.bit_count(F.bit_or(bit)).alias("n_months"),
     )
     covered = per_year.where(F.col("n_months") >= min_months)
     out = covered.join(limits, "parameter").withColumn("margin", F.col("mean") - F.col("threshold"))
     return out.select(
         "station_id", "parameter", "limit_name", "year", "mean", "n", "margin",
-        (F.col("margin") > 0).alias("breached"), "threshold", "allowed",
+        mean_above("_sum_u", "n", "threshold").alias("breached"), "threshold", "allowed",
     )
 
 
@@ -75,10 +76,11 @@ def _finish_counts(df: DataFrame) -> DataFrame:
 
 def daily_means(readings: DataFrame, offset_hours: int = cal.DEFAULT_OFFSET_HOURS) -> DataFrame:
     """One mean per station, parameter and local date with a reading; NULL
-    when all of the day's readings are missing."""
+    when all of the day's readings are missing.  ``_sum_u`` and ``_n`` carry
+    the exact sum (in millionths) and count for threshold tests."""
     return readings.groupBy(
         "station_id", "parameter", cal.local_date("zeit", offset_hours).alias("date")
-    ).agg(F.avg("value").alias("mean"))
+    ).agg(F.avg("value").alias("mean"), exact_sum().alias("_sum_u"), F.count("value").alias("_n"))
 
 
 def daily_exceedances(
@@ -94,7 +96,7 @@ def daily_exceedances(
     joined = days.join(limits, "parameter")
     agg = joined.groupBy(
         "station_id", "parameter", "limit_name", F.year("date").alias("year"), "threshold", "allowed"
-    ).agg(*_counts(F.col("mean") > F.col("threshold"), F.col("mean").isNull()))
+    ).agg(*_counts(mean_above("_sum_u", "_n", "threshold"), F.col("mean").isNull()))
     return _finish_counts(agg).select(
         "station_id", "parameter", "limit_name", "year", *_COUNT_COLUMNS, "_total", "threshold", "allowed"
     )
@@ -244,7 +246,7 @@ def exceedance_episodes(
     """
     limits = _limits(pollutants, "day")
     days = daily_means(_for_limited(readings, limits), offset_hours).join(limits, "parameter")
-    above = days.where(F.col("mean") > F.col("threshold"))
+    above = days.where(mean_above("_sum_u", "_n", "threshold"))
     order = Window.partitionBy("station_id", "parameter", "limit_name").orderBy("date")
     islands = above.withColumn("_run", F.date_sub("date", F.row_number().over(order).cast("int")))
     return islands.groupBy("station_id", "parameter", "limit_name", "_run").agg(

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import calendar as cal
+from smogline.functions.stats import exact_sum, mean_above
 from smogline.sources.catalog import broadcast_checked, daily_limit
 
 #: All years are rebased onto this leap year, so 29 February has a place.
@@ -105,14 +106,16 @@ def event_daily(
     d = cal.local_date("zeit", offset_hours)
     dates = windows.select("date").distinct()
     in_windows = readings.withColumn("date", d).join(dates, "date", "left_semi")
-    means = in_windows.groupBy("station_id", "parameter", "date").agg(F.avg("value").alias("mean"))
+    means = in_windows.groupBy("station_id", "parameter", "date").agg(
+        F.avg("value").alias("mean"), exact_sum().alias("_sum_u"), F.count("value").alias("_n")
+    )
     limit = broadcast_checked(daily_limit(pollutants))
     out = means.join(windows, "date").join(limit, "parameter", "left")
     return out.select(
         "station_id", "parameter", "event_name", "event_year", "date",
         F.date_sub("date", F.col("shift_days")).alias("norm_date"),
         "offset_days", "mean", "daily_limit",
-        (F.col("mean") > F.col("daily_limit")).alias("above"),
+        mean_above("_sum_u", "_n", "daily_limit").alias("above"),
     )
 
 

@@ -105,3 +105,16 @@ def test_exceedance_episodes_split_at_gaps(spark):
         for r in co.exceedance_episodes(readings(spark, rows), cat).collect()
     )
     assert out == [(1, 2, 2, 70.0), (4, 4, 1, 55.0), (6, 8, 3, 90.0)]
+
+
+def test_a_mean_equal_to_the_threshold_is_not_above(spark):
+    # eight hours whose exact mean is 75.0, though float sums may drift above it
+    values = [53.6, 51.9, 66.0, 131.7, 88.4, 55.9, 76.7, 75.8]
+    cat = pollutants(spark, [("p", "daily", "datum", 0, 75.0), ("p", "annual", "jahr", None, 75.0)])
+    rows = [(1, "p", local(2017, 2, 6, h), v) for h, v in enumerate(values)]
+    for order in (rows, rows[::-1]):
+        df = readings(spark, order).repartition(3)
+        daily = co.daily_exceedances(df, cat).collect()[0]
+        assert (daily.n_above, daily.n_not_above, daily.breached) == (0, 1, False)
+    episodes = co.exceedance_episodes(readings(spark, rows), cat)
+    assert episodes.count() == 0
