@@ -9,9 +9,10 @@ values with a distributed rank computation:
 1. count rows per (group, value) - the partial aggregate collapses repeats
    before the shuffle - and store that reduced table once in the checkpoint
    folder, since every later step reads it;
-2. cut each group's value range into equal-width bins; a hot group is thus
-   spread over many tasks, and each task takes running counts of its bin in
-   value order;
+2. cut each group's range of ``sign(v) * log1p(|v|)`` into equal-width bins,
+   which follows the value order and spreads the long right tail of
+   concentrations; a hot group is thus spread over many tasks, and each task
+   takes running counts of its bin in value order;
 3. add the counts of the lower bins of the group (a table of one row per
    group and bin) to get each value's global rank interval;
 4. pick the values at ranks ``floor(p*(n-1))`` and ``ceil(p*(n-1))`` with a
@@ -38,6 +39,11 @@ from smogline.checkpoints import materialize
 DEFAULT_BINS = 1024
 
 
+def _spread(v: F.Column) -> F.Column:
+    """A strictly increasing transform that compresses long tails."""
+    return F.signum(v) * F.log1p(F.abs(v))
+
+
 def exact_distribution(
     df: DataFrame,
     keys: list[str],
@@ -61,8 +67,11 @@ def exact_distribution(
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    width = (F.col("max") - F.col("min")) / F.lit(bins)
-    bin_of = F.when(width > 0, F.least(F.floor((F.col(value) - F.col("min")) / width), F.lit(bins - 1))).otherwise(0)
+    lo, hi = _spread(F.col("min")), _spread(F.col("max"))
+    width = (hi - lo) / F.lit(bins)
+    bin_of = F.when(
+        width > 0, F.least(F.floor((_spread(F.col(value)) - lo) / width), F.lit(bins - 1))
+    ).otherwise(0)
     binned = counts.join(F.broadcast(groups.select(*keys, "min", "max")), keys).select(
         *keys, value, "_c", bin_of.cast("int").alias("_bin")
     )

@@ -55,6 +55,7 @@ def test_exact_percentiles_match_percentile_with_a_hot_group(spark, bins):
     rows = [("hot", float(rng.randint(0, 300)) / 10) for _ in range(4000)]
     rows += [("cold", float(rng.randint(0, 50))) for _ in range(7)]
     rows += [("one", 4.25), ("tied", 2.0), ("tied", 2.0), ("tied", 2.0), ("nulls", None), ("nulls", 1.0)]
+    rows += [("tail", v) for v in (-3.5, -0.0, 0.0, 0.4, 1e-300, 2.0, 2.0, 7.5, 1e6, 3.2e9)]
     df = spark.createDataFrame(rows, "g string, value double").repartition(5)
     fr = [("p05", 0.05), ("p50", 0.5), ("p95", 0.95), ("p99", 0.99), ("p00", 0.0), ("p100", 1.0)]
     got = {r.g: r for r in quantiles.exact_percentiles(df, ["g"], "value", fr, bins=bins).collect()}
