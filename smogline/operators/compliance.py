@@ -255,3 +255,29 @@ def exceedance_episodes(
         F.count(F.lit(1)).alias("n_days"),
         F.max("mean").alias("max_mean"),
     ).drop("_run")
+
+
+def episode_summary(episodes: DataFrame) -> DataFrame:
+    """Per station, daily limit and local year of an episode's first day: the
+    number of episodes, the longest one and the days they cover."""
+    return episodes.groupBy(
+        "station_id", "parameter", "limit_name", F.year("first_date").alias("year")
+    ).agg(
+        F.count(F.lit(1)).alias("n_episodes"),
+        F.max("n_days").alias("longest_days"),
+        F.sum("n_days").cast("long").alias("days_in_episodes"),
+    )
+
+
+def zone_compliance(report: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per station zone, limit and year: stations evaluated and in breach.
+
+    Zones are compared trimmed and lower-cased; stations missing from the
+    catalogue fall under an unknown (NULL) zone.
+    """
+    zones = broadcast_checked(stations.select("station_id", F.lower(F.trim("zone")).alias("zone")))
+    agg = report.join(zones, "station_id", "left").groupBy("zone", "parameter", "limit_name", "year").agg(
+        F.count(F.lit(1)).alias("stations_evaluated"),
+        F.count_if(F.col("breached")).alias("stations_breached"),
+    )
+    return agg.withColumn("share_breached", pct_share("stations_breached", "stations_evaluated"))

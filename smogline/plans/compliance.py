@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogline.operators import compliance as co
 from smogline.plans.common import conform, network_readings, pollutants, stored_readings
+from smogline.sources.tables import load
 
 ANNUAL = (
     "station_id bigint, parameter string, limit_name string, year int, mean double, n bigint, "
@@ -122,3 +123,25 @@ def data_capture(spark: SparkSession, base: str) -> DataFrame:
 def exceedance_episodes(spark: SparkSession, base: str) -> DataFrame:
     """Runs of consecutive days above each daily limit, per station."""
     return conform(co.exceedance_episodes(network_readings(spark, base), pollutants(spark, base)), EPISODES)
+
+
+EPISODE_SUMMARY = (
+    "station_id bigint, parameter string, limit_name string, year int, n_episodes bigint, longest_days bigint, "
+    "days_in_episodes bigint"
+)
+ZONE_COMPLIANCE = (
+    "zone string, parameter string, limit_name string, year int, stations_evaluated bigint, "
+    "stations_breached bigint, share_breached double"
+)
+
+
+def episode_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Number and longest run of days above each daily limit per station and year."""
+    episodes = co.exceedance_episodes(network_readings(spark, base), pollutants(spark, base))
+    return conform(co.episode_summary(episodes), EPISODE_SUMMARY)
+
+
+def zone_compliance(spark: SparkSession, base: str) -> DataFrame:
+    """Compliance per station zone (urban, traffic, ...), limit and year."""
+    report = co.compliance_report(network_readings(spark, base), pollutants(spark, base))
+    return conform(co.zone_compliance(report, load(spark, base, "stations")), ZONE_COMPLIANCE)

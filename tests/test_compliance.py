@@ -118,3 +118,23 @@ def test_a_mean_equal_to_the_threshold_is_not_above(spark):
         assert (daily.n_above, daily.n_not_above, daily.breached) == (0, 1, False)
     episodes = co.exceedance_episodes(readings(spark, rows), cat)
     assert episodes.count() == 0
+
+
+def test_episode_summary_counts_runs_per_year(spark):
+    cat = pollutants(spark, [("p", "daily", "datum", 3, 50.0)])
+    means = {(2020, 12, 30): 60.0, (2020, 12, 31): 60.0, (2021, 1, 1): 60.0, (2021, 1, 5): 70.0, (2021, 1, 9): 10.0}
+    rows = [(1, "p", local(y, m, d, 12), v) for (y, m, d), v in means.items()]
+    episodes = co.exceedance_episodes(readings(spark, rows), cat)
+    out = {r.year: (r.n_episodes, r.longest_days, r.days_in_episodes) for r in co.episode_summary(episodes).collect()}
+    assert out == {2020: (1, 3, 3), 2021: (1, 1, 1)}
+
+
+def test_zone_compliance_normalises_zone_names(spark):
+    report = spark.createDataFrame(
+        [(1, "p", "l", 2020, True), (2, "p", "l", 2020, False), (3, "p", "l", 2020, True)],
+        "station_id bigint, parameter string, limit_name string, year int, breached boolean",
+    )
+    stations = spark.createDataFrame([(1, " Urban"), (2, "urban"), (4, "rural")], "station_id bigint, zone string")
+    out = {r.zone: (r.stations_evaluated, r.stations_breached, r.share_breached)
+           for r in co.zone_compliance(report, stations).collect()}
+    assert out == {"urban": (2, 1, 50.0), None: (1, 1, 100.0)}
