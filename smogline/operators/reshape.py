@@ -61,19 +61,6 @@ def series_slice(
     ).select("station_id", "parameter", "zeit", "value")
 
 
-def instant_bounds(first_date: str, last_date: str, offset_hours: int = cal.DEFAULT_OFFSET_HOURS) -> tuple[F.Column, F.Column]:
-    """UTC instants [start, end) covering local dates first..last.
-
-    Both fold to constants, so a filter on the raw ``zeit`` column with them
-    reaches the Parquet scan as a pushed predicate.
-    """
-    day = 86_400_000_000
-    shift = offset_hours * 3_600_000_000
-    start = F.unix_date(F.lit(first_date).cast("date")).cast("long") * day - shift
-    end = (F.unix_date(F.lit(last_date).cast("date")).cast("long") + 1) * day - shift
-    return F.timestamp_micros(start), F.timestamp_micros(end)
-
-
 def drop_empty_columns(df: DataFrame) -> DataFrame:
     """Remove the columns that hold no value at all (NULL or NaN everywhere)."""
     def filled(c: str, dtype: str) -> F.Column:
