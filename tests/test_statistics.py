@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as hs
 from pyspark.sql import functions as F
 
 from smogline.operators import quantiles, statistics as st
@@ -97,3 +100,30 @@ def test_approx_percentiles_of_large_groups_only(spark):
         n = len(values)
         lo, hi = values[int(0.49 * (n - 1))], values[int(0.51 * (n - 1)) + 1]
         assert out[g].n == n and lo <= out[g].a50 <= hi
+
+
+@settings(max_examples=15, deadline=None)
+@given(
+    hs.lists(
+        hs.tuples(
+            hs.sampled_from(["a", "b", "c"]),
+            hs.one_of(
+                hs.floats(min_value=-1e3, max_value=1e3, allow_nan=False),
+                hs.sampled_from([0.0, 1.5, 1.5, 2.0, 1e9, -1e9]),
+            ),
+        ),
+        min_size=1,
+        max_size=60,
+    ),
+    hs.sampled_from([1, 2, 16, 1024]),
+)
+def test_exact_distribution_matches_numpy(spark, rows, bins):
+    df = spark.createDataFrame(rows, "g string, value double")
+    fr = [("p05", 0.05), ("p50", 0.5), ("p99", 0.99)]
+    got = {r.g: r for r in quantiles.exact_distribution(df, ["g"], "value", fr, bins=bins).collect()}
+    for g in {k for k, _ in rows}:
+        values = np.array([v for k, v in rows if k == g])
+        assert got[g].n == len(values)
+        assert got[g].min == values.min() and got[g].max == values.max()
+        for name, p in fr:
+            assert got[g][name] == pytest.approx(np.percentile(values, p * 100), rel=1e-9, abs=1e-6)
