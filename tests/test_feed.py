@@ -48,6 +48,7 @@ def test_gate_on_positive_pm25(spark):
 
 
 def test_unparsable_and_empty_pages(spark):
+    # made-up bodies: a truncated response, an empty page, an array, an object without records
     bodies = [(1, '{"records": [{"fields"'), (2, '{"records": []}'), (3, "[1, 2]"), (4, '{"nhits": 0}')]
     pages = spark.createDataFrame([(i, 9, utc(2021, 1, 2), b) for i, b in bodies], PAGES_SCHEMA)
     assert sorted(r.page_id for r in fd.page_rejects(pages).collect()) == [1, 3, 4]
