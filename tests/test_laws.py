@@ -95,3 +95,16 @@ def test_calendar_anchors_match_python_dates(spark, instant):
     assert row.w == day - dt.timedelta(days=day.weekday()) + dt.timedelta(days=2)
     assert (row.y, row.k) == (iso[0], iso[1])
     assert row.a == dt.date(day.year, 1, 1) + dt.timedelta(days=181)
+
+
+def test_jobs_ignore_the_session_time_zone(spark, tiny):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    results = []
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = statistics.stats_yearly(spark, tiny)
+            results.append(sorted(map(tuple, df.collect()), key=str))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert results[0] == results[1]
