@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogline.llm.anchor_dedup import remove_repeated_passages
+from smogline.llm.line_rules import clean_lines
+from smogline.llm.merkle import compare_with_edits
+from smogline.llm.mixing import mix
 from smogline.llm.suffix_dedup import remove_repeated_strings
 
 
@@ -20,3 +24,19 @@ def suffix_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """What is left of each document without word passages that an earlier one holds."""
     return remove_repeated_passages(documents(spark, tables)).drop("kept_text")
+
+
+def fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Merkle fingerprints of each document and of an edited copy, and how alike they are."""
+    return compare_with_edits(documents(spark, tables)).drop("changed_sections")
+
+
+def quality_rules(spark: SparkSession, tables: str) -> DataFrame:
+    """Line and text counts of each document, and whether the cleaned text is worth keeping."""
+    return clean_lines(documents(spark, tables)).drop("clean_text")
+
+
+def source_mix(spark: SparkSession, tables: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    rows = mix(documents(spark, tables), F.array("source"))
+    return rows.select("doc_id", "size", F.get("source_sizes", F.lit(0)).alias("source_size"), F.get("targets", F.lit(0)).alias("target"), "taken")
