@@ -84,11 +84,12 @@ def with_next(documents: DataFrame, *more: tuple[str, Column]) -> DataFrame:
     before = F.struct(F.pmod(F.col("block") - 1, F.lit(max(1, len(cuts)))).alias("block"), F.lit(True).alias("guest"))
     first = F.coalesce(F.col("doc_id") == F.get(bounds, F.col("block")), F.lit(not cuts))
     placed = rows.withColumn("block", block).withColumn("at", F.explode(F.when(first, F.array(own, before)).otherwise(F.array(own))))
-    order = Window.partitionBy("at.block").orderBy("at.guest", "doc_id", "text")
+    placed = placed.select("doc_id", "text", "at.block", "at.guest")  # plain columns, so that all windows share one shuffle
+    order = Window.partitionBy("block").orderBy("guest", "doc_id", "text")
     found = placed.withColumn("next_text", F.lead("text").over(order))
     for name, value in more:
         found = found.withColumn(name, value).withColumn(f"next_{name}", F.lead(name).over(order))
-    return found.filter(~F.col("at.guest")).drop("block", "at")
+    return found.filter(~F.col("guest")).drop("block", "guest")
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
