@@ -27,7 +27,6 @@ from smogline.llm.hashing import Slices, pieces, text_buffer, windows, words
 WINDOW = 13
 PERIOD, COVER = 7, (0, 1, 3)
 ANCHOR = WINDOW - PERIOD + 1
-COARSE = np.uint64(20)  # anchors only narrow the search, so 44 bits of their names will do
 RESULT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
 LAST = np.iinfo(np.int64).max
 
@@ -51,14 +50,14 @@ class _Words:
         at = np.flatnonzero(self.left[: len(names)] >= size)
         return at, names[at]
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
+    def anchors(self, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         at, names = self.full(ANCHOR)
         cover = np.isin(np.arange(PERIOD), COVER)[(at - self.first[self.doc[at]]) % PERIOD]
-        return at[cover], (names[cover] >> COARSE) << COARSE
+        return at[cover], names[cover] & mask
 
-    def near(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def near(self, known: np.ndarray, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
         """Windows that hold a known anchor at a cover position."""
-        at, names = self.anchors()
+        at, names = self.anchors(mask)
         mark = np.zeros(len(self.names) + 1, np.int32)
         hits = at[among(names, known)]
         np.add.at(mark, np.maximum(hits - PERIOD + 1, self.first[self.doc[hits]]), 1)
@@ -83,11 +82,11 @@ def _earliest(names: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return names[new], ids[new]
 
 
-def _near_windows(documents: pa.Table, told: Answers) -> tuple[np.ndarray, np.ndarray]:
+def _near_windows(documents: pa.Table, told: Answers, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
     ids, known, names, owners = _ids(documents), told.names(0), [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for i, _, data, starts in _runs(documents):
         run = _Words(data, starts)
-        at, found = run.near(known)
+        at, found = run.near(known, mask)
         names.append(found)
         owners.append(ids[i + run.doc[at]])
     return _earliest(np.concatenate(names), np.concatenate(owners))
@@ -107,24 +106,24 @@ def _earlier(rows: list[tuple]) -> list[tuple]:
 
 def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     """doc_id, n_words, n_removed, kept_text (words joined by one space) and its SHA-256."""
-    groups, ranges = in_groups(documents)
+    groups, ranges, mask = in_groups(documents)
 
     def send_anchors(grp: int, docs: pa.Table, told: Answers) -> pa.Table:
-        found = [_Words(data, starts).anchors()[1] for _, _, data, starts in _runs(docs)]
+        found = [_Words(data, starts).anchors(mask)[1] for _, _, data, starts in _runs(docs)]
         return packets(grp, 0, ranges, *counted(np.concatenate([np.zeros(0, np.uint64), *found])))
 
     def send_windows(grp: int, docs: pa.Table, told: Answers) -> pa.Table:
-        return packets(grp, 1, ranges, *_near_windows(docs, told))
+        return packets(grp, 1, ranges, *_near_windows(docs, told, mask))
 
     def cut(grp: int, docs: pa.Table, told: Answers) -> pa.Table:
-        own, least = _near_windows(docs, told)
+        own, least = _near_windows(docs, told, mask)
         earlier, best = told.names(1), told.extra(1, np.int64)
         least = least.copy()
         least[np.searchsorted(own, earlier)] = best
         ids, known, out = _ids(docs), told.names(0), []
         for i, j, data, starts in _runs(docs):
             run = _Words(data, starts)
-            at, names = run.near(known)
+            at, names = run.near(known, mask)
             gone = at[least[np.searchsorted(own, names)] < ids[i + run.doc[at]]] if len(at) else at
             mark = np.zeros(len(run.names) + WINDOW + 1, np.int32)
             mark[gone] += 1

@@ -45,13 +45,18 @@ def among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def in_groups(documents: DataFrame) -> tuple[DataFrame, int]:
-    """doc_id, text and ``grp``, and how many ranges suit the table's size."""
+def in_groups(documents: DataFrame) -> tuple[DataFrame, int, np.uint64]:
+    """doc_id, text and ``grp``; how many ranges suit the table's size; and a mask for names that only narrow a search.
+
+    The mask keeps so many high bits that about one name in 256 or fewer has a
+    chance equal, at any size of the table.
+    """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(size // GROUP_BYTES) + 1
     spread = F.pmod(F.xxhash64("doc_id", F.substring("text", 1, 64)), F.lit(groups)).cast("int")
-    return rows.withColumn("grp", spread), groups // 4 + 1
+    bits = min(64, int(size).bit_length() + 8)
+    return rows.withColumn("grp", spread), groups // 4 + 1, np.uint64(2**64 - 2 ** (64 - bits))
 
 
 def packets(grp: int, step: int, ranges: int, names: np.ndarray, extra: np.ndarray | None = None) -> pa.Table:
@@ -111,23 +116,26 @@ def settle(asked: DataFrame, work: Callable[[list[tuple]], list[tuple]]) -> Data
     return asked.groupBy("part").applyInArrow(one, PACKET)
 
 
-def shared(rows: list[tuple]) -> list[tuple]:
+def shared(rows: list[tuple], leaders: bool = False) -> list[tuple]:
     """Answer each group with those of its names that occur twice or more in all.
 
-    ``extra`` holds a byte per name: 1 where the group has the name more than
-    once. In the answer it is 1 for the first group that holds the name.
+    ``extra`` holds a byte per name: bit 1 where the group has the name more
+    than once, bit 2 where it only lends the name and wants no answer. In the
+    answer, if ``leaders``, it is 1 for the first group that holds the name.
     """
     sent = [unpack(r[2]) for r in rows]
-    twice = [np.frombuffer(r[3], np.uint8).astype(bool) for r in rows]
+    extra = [np.frombuffer(r[3], np.uint8) for r in rows]
+    twice = [(x & 1).astype(bool) for x in extra]
     every = np.concatenate([*sent, *(s[t] for s, t in zip(sent, twice, strict=True))])
     every.sort()
     common = np.unique(every[1:][every[1:] == every[:-1]])
     new = np.ones(len(common), bool)
     out = []
-    for (grp, step, _, _), names in zip(rows, sent, strict=True):
+    for (grp, step, _, _), names, bits in zip(rows, sent, extra, strict=True):
+        names = names[bits < 2]
         if len(mine := names[among(names, common)]):
             at = np.searchsorted(common, mine)
-            out.append((grp, step, pack(mine), new[at].astype(np.uint8).tobytes()))
+            out.append((grp, step, pack(mine), new[at].astype(np.uint8).tobytes() if leaders else b""))
             new[at] = False
     return out
 

@@ -37,7 +37,7 @@ SIZE = 3
 SIMILARITY = 85  # per cent
 TREES, BRANCHES, DEPTH = 3, 2, 8
 SMALL = 2_000
-BATCH = 4_000  # rows that a task compares in one call, about
+BATCH = 1_000  # rows that a task compares in one call, about
 SLACK = 0.18  # four standard deviations of a similarity estimated from 64 values
 LINKS = "a long, b long"
 

@@ -24,6 +24,7 @@ each other like any others. An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,6 @@ from smogline.llm.hashing import Slices, pieces, text_buffer
 LENGTH = 200
 PERIOD, COVER = 133, (0, 9, 10, 12, 26, 30, 67, 74, 82, 109, 114, 120)
 PREFIX = LENGTH - PERIOD + 1
-COARSE = np.uint64(20)  # the first sort only narrows the search, so 44 bits of a name will do
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
 
 
@@ -61,12 +61,12 @@ class _Run:
         self.at, text = at[fits], text[fits]
         self.begin, self.end = starts[text], starts[text + 1]
 
-    def prefixes(self) -> np.ndarray:
-        return (self.hash.names(self.at, self.at + PREFIX) >> COARSE) << COARSE
+    def prefixes(self, mask: np.uint64) -> np.ndarray:
+        return self.hash.names(self.at, self.at + PREFIX) & mask
 
-    def match(self, told: Answers) -> _Run:
+    def match(self, told: Answers, mask: np.uint64) -> _Run:
         """Keep the cover suffixes whose prefix has an equal."""
-        hit = among(self.prefixes(), told.names(0))
+        hit = among(self.prefixes(mask), told.names(0))
         self.at, self.begin, self.end = self.at[hit], self.begin[hit], self.end[hit]
         return self
 
@@ -100,41 +100,45 @@ def _joined(parts: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
-def _remaining(docs: pa.Table, told: Answers) -> np.ndarray:
-    """Names of the strings to merge: the unsettled ones, and one copy of each settled period."""
+def _remaining(docs: pa.Table, told: Answers, mask: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+    """Names of the strings to merge: the unsettled ones, and one copy of each settled period on loan."""
     lead = told.names(1)[told.extra(1, np.uint8) == 1]
-    taken, out = np.zeros(len(lead), bool), []
+    taken, asked, lent = np.zeros(len(lead), bool), [], []
     for _, _, data, starts in _runs(docs):
-        run = _Run(data, starts).match(told)
+        run = _Run(data, starts).match(told, mask)
         _, rest = run.strings(told)
         at, end, names = run.periods()
         mine = np.flatnonzero(among(names, lead))
         which, first = np.unique(np.searchsorted(lead, names[mine]), return_index=True)
         first = mine[first[~taken[which]]]
         taken[which] = True
-        rest |= _cover(run.size, at[first], end[first] - LENGTH + 1)
-        out.append(run.compare(np.flatnonzero(rest)))
-    return _joined(out)
+        loan = _cover(run.size, at[first], end[first] - LENGTH + 1) & ~rest
+        asked.append(run.compare(np.flatnonzero(rest)))
+        lent.append(run.compare(np.flatnonzero(loan)))
+    asked = _joined(asked)
+    names, extra = counted(np.concatenate([asked, *lent]))
+    asked.sort()
+    return names, extra | (~among(names, asked) * np.uint8(2))
 
 
 def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     """doc_id, n_bytes, n_removed, n_spans, the bytes kept and their SHA-256."""
-    groups, ranges = in_groups(documents)
+    groups, ranges, mask = in_groups(documents)
 
     def send_prefixes(grp: int, docs: pa.Table, told: Answers) -> pa.Table:
-        return packets(grp, 0, ranges, *counted(_joined([_Run(d, s).prefixes() for _, _, d, s in _runs(docs)])))
+        return packets(grp, 0, ranges, *counted(_joined([_Run(d, s).prefixes(mask) for _, _, d, s in _runs(docs)])))
 
     def send_periods(grp: int, docs: pa.Table, told: Answers) -> pa.Table:
-        found = [_Run(d, s).match(told).periods()[2] for _, _, d, s in _runs(docs)]
+        found = [_Run(d, s).match(told, mask).periods()[2] for _, _, d, s in _runs(docs)]
         return packets(grp, 1, ranges, *counted(_joined(found)))
 
     def send_strings(grp: int, docs: pa.Table, told: Answers) -> pa.Table:
-        return packets(grp, 2, ranges, *counted(_remaining(docs, told)))
+        return packets(grp, 2, ranges, *_remaining(docs, told, mask))
 
     def cut(grp: int, docs: pa.Table, told: Answers) -> pa.Table:
         equal, out = told.names(2), []
         for i, j, data, starts in _runs(docs):
-            run = _Run(data, starts).match(told)
+            run = _Run(data, starts).match(told, mask)
             gone, rest = run.strings(told)
             rest = np.flatnonzero(rest)
             gone[rest[among(run.compare(rest), equal)]] = True
@@ -157,7 +161,7 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
         return pa.table([docs["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], names=names)
 
     prefixes = settle(ask(groups, None, send_prefixes), shared)
-    periods = settle(ask(groups, prefixes, send_periods), shared)
+    periods = settle(ask(groups, prefixes, send_periods), partial(shared, leaders=True))
     known = prefixes.unionByName(periods)
     strings = settle(ask(groups, known, send_strings), shared)
     return ask(groups, known.unionByName(strings), cut, RESULT)
