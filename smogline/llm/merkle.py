@@ -61,7 +61,7 @@ def changed_sections(sections: Column, other: Column) -> Column:
 
 
 def with_next(documents: DataFrame, *more: tuple[str, Column]) -> DataFrame:
-    """doc_id, text and next_text: the text of the next id, after the last that of the first.
+    """doc_id, text and next_text: the text of the next id, after the last that of the first id.
 
     Ids are cut into blocks at their quantiles; each block also gets the first
     row of the block after it, so no order over the whole table is needed.
