@@ -59,30 +59,40 @@ def pct_share(part: str | Column, whole: str | Column) -> Column:
     return F.try_divide(p.cast("double") * F.lit(100.0), w.cast("double"))
 
 
-#: Resolution of threshold tests on means: values are compared in millionths
-#: of their unit, where sums of measured values are exact integers.
+#: Measured values have a few decimals at most. In millionths of their unit,
+#: their sums are exact integers, which settles whether a mean equals a limit.
 MICRO_UNITS = 1_000_000
+MOST_EXACT = 1e9
+
+
+def _col(value: str | Column) -> Column:
+    return F.col(value) if isinstance(value, str) else value
 
 
 def micro_units(value: str | Column) -> Column:
-    """A value in millionths of its unit, as an exact 64-bit integer."""
-    v = F.col(value) if isinstance(value, str) else value
-    return F.round(v * F.lit(MICRO_UNITS)).cast("long")
+    """A value in millionths of its unit; NULL if it isn't a whole number of them, or too large."""
+    v = _col(value)
+    units = F.when(F.abs(v) < MOST_EXACT, F.round(v * F.lit(MICRO_UNITS)).cast("long"))
+    return F.when(units / F.lit(MICRO_UNITS) == v, units)
 
 
 def exact_sum(value: str = "value") -> Column:
-    """Sum of the non-missing values in millionths, for exact mean tests."""
-    return F.sum(micro_units(value))
+    """Sum of the non-missing values in millionths; NULL if one of them has no exact form."""
+    units = micro_units(value)
+    return F.when(F.count(units) == F.count(value), F.try_sum(units))
 
 
-def mean_above(sum_units: str | Column, n: str | Column, threshold: str | Column) -> Column:
-    """Whether sum / n is strictly above ``threshold``, decided in integers.
+def mean_margin(mean: str | Column, sum_units: str | Column, n: str | Column, threshold: str | Column) -> Column:
+    """How far a mean lies above ``threshold``; exactly 0 where it equals it.
 
     Floating-point summation order can move a mean that equals a threshold
-    just above or below it; ``sum > threshold * n`` in millionths cannot.
-    NULL when there is no value or no threshold.
+    just above or below it; the exact sum tells. Values without an exact form
+    are compared as they are.
     """
-    s = F.col(sum_units) if isinstance(sum_units, str) else sum_units
-    c = F.col(n) if isinstance(n, str) else n
-    t = micro_units(threshold)
-    return F.when(c > 0, s > t * c)
+    equal = _col(sum_units) == F.try_multiply(micro_units(threshold), _col(n))
+    return F.when(equal, 0.0).otherwise(_col(mean) - _col(threshold))
+
+
+def mean_above(mean: str | Column, sum_units: str | Column, n: str | Column, threshold: str | Column) -> Column:
+    """Whether a mean is strictly above ``threshold``; NULL without a value or threshold."""
+    return mean_margin(mean, sum_units, n, threshold) > 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.functions import calendar as cal
-from smogline.functions.stats import exact_sum, mean_above, pct_share
+from smogline.functions.stats import exact_sum, mean_above, mean_margin, pct_share
 from smogline.sources.catalog import broadcast_checked, limits_on
 
 _COUNT_COLUMNS = ["n_above", "n_not_above", "n_missing", "pct_above", "breached"]
@@ -50,10 +50,10 @@ def annual_exceedances(
         F.bit_count(F.bit_or(bit)).alias("n_months"),
     )
     covered = per_year.where(F.col("n_months") >= min_months)
-    out = covered.join(limits, "parameter").withColumn("margin", F.col("mean") - F.col("threshold"))
+    out = covered.join(limits, "parameter").withColumn("margin", mean_margin("mean", "_sum_u", "n", "threshold"))
     return out.select(
         "station_id", "parameter", "limit_name", "year", "mean", "n", "margin",
-        mean_above("_sum_u", "n", "threshold").alias("breached"), "threshold", "allowed",
+        (F.col("margin") > 0).alias("breached"), "threshold", "allowed",
     )
 
 
@@ -96,7 +96,7 @@ def daily_exceedances(
     joined = days.join(limits, "parameter")
     agg = joined.groupBy(
         "station_id", "parameter", "limit_name", F.year("date").alias("year"), "threshold", "allowed"
-    ).agg(*_counts(mean_above("_sum_u", "_n", "threshold"), F.col("mean").isNull()))
+    ).agg(*_counts(mean_above("mean", "_sum_u", "_n", "threshold"), F.col("mean").isNull()))
     return _finish_counts(agg).select(
         "station_id", "parameter", "limit_name", "year", *_COUNT_COLUMNS, "_total", "threshold", "allowed"
     )
@@ -168,8 +168,8 @@ def compliance_report(
     """Every limit of every parameter on its own basis, one table.
 
     ``mean`` is set for annual rows only; ``n`` counts hours with a value
-    (annual), days (daily) or readings (hourly).  The three branches read the
-    same de-duplicated readings, whose exchange Spark reuses.
+    (annual), days (daily) or readings (hourly).  Each basis aggregates the
+    readings of its own limits.
     """
     annual = annual_exceedances(readings, pollutants, min_months, offset_hours).select(
         "station_id", "parameter", "limit_name", F.lit("year").alias("basis"), "year", "threshold",
@@ -246,7 +246,7 @@ def exceedance_episodes(
     """
     limits = _limits(pollutants, "day")
     days = daily_means(_for_limited(readings, limits), offset_hours).join(limits, "parameter")
-    above = days.where(mean_above("_sum_u", "_n", "threshold"))
+    above = days.where(mean_above("mean", "_sum_u", "_n", "threshold"))
     order = Window.partitionBy("station_id", "parameter", "limit_name").orderBy("date")
     islands = above.withColumn("_run", F.date_sub("date", F.row_number().over(order).cast("int")))
     return islands.groupBy("station_id", "parameter", "limit_name", "_run").agg(

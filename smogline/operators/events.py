@@ -77,7 +77,8 @@ def event_hourly(
     """Every reading (missing ones included) in each window containing its
     local date, shifted onto the shared year axis; overlaps repeat it."""
     d = cal.local_date("zeit", offset_hours)
-    rows = readings.withColumn("date", d).join(windows, "date")
+    dates = windows.select("date").distinct()
+    rows = readings.withColumn("date", d).join(dates, "date", "left_semi").join(windows, "date")
     wall = cal.wall_time("zeit", offset_hours)
     norm = F.timestamp_add("DAY", -F.col("shift_days"), wall)
     # hours from the anchor's local midnight, both taken as wall-clock micros
@@ -115,7 +116,7 @@ def event_daily(
         "station_id", "parameter", "event_name", "event_year", "date",
         F.date_sub("date", F.col("shift_days")).alias("norm_date"),
         "offset_days", "mean", "daily_limit",
-        mean_above("_sum_u", "_n", "daily_limit").alias("above"),
+        mean_above("mean", "_sum_u", "_n", "daily_limit").alias("above"),
     )
 
 

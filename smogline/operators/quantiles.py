@@ -128,40 +128,28 @@ def exact_percentiles(
 
 
 def approx_percentiles(
-    df: DataFrame,
-    keys: list[str],
-    value: str,
-    fractions: list[tuple[str, float]],
-    accuracy: int = 10_000,
-    exact_below: int = 1_000,
+    df: DataFrame, keys: list[str], value: str, fractions: list[tuple[str, float]], accuracy: int = 10_000, steps: int = 1_000
 ) -> DataFrame:
-    """``n`` and approximate percentiles per group in one sketch pass.
+    """``n`` and approximate percentiles per group, from one sketch pass.
 
-    The rank error of ``percentile_approx`` is at most ``n / accuracy``.  Its
-    per-group results (one row per group) are stored once; only if some group
-    holds fewer than ``exact_below`` values is a second pass made, computing
-    those groups exactly - a bounded amount of work per group.  The group
-    tables are broadcast; the caller's keys must bound the number of groups.
+    The sketch gives the values at ``steps`` even ranks; each percentile is
+    interpolated between the two next to rank ``p * (n - 1)``. That is exact for
+    groups of up to ``steps / 2`` values, and off by at most about
+    ``1.5 / steps + 1 / accuracy`` in rank for larger ones.
     """
-    present = df.where(F.col(value).isNotNull())
-    fr = F.array(*[F.lit(float(p)) for _, p in fractions])
-    sketch = materialize(
-        present.groupBy(*keys).agg(
-            F.count(F.lit(1)).alias("n"),
-            F.percentile_approx(value, fr, accuracy).alias("_apx"),
-        )
-    )
-    small = sketch.where(F.col("n") < exact_below).select(*keys)
-    if small.isEmpty():
-        return sketch.select(*keys, "n", *[F.col("_apx")[i].alias(name) for i, (name, _) in enumerate(fractions)])
-    exact = (
-        present.join(F.broadcast(small), keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.percentile(value, fr).alias("_ex"))
-    )
-    joined = sketch.join(F.broadcast(exact), keys, "left")
-    return joined.select(
-        *keys,
-        "n",
-        *[F.coalesce(F.col("_ex")[i], F.col("_apx")[i]).alias(name) for i, (name, _) in enumerate(fractions)],
+    grid = F.array(*[F.lit((i - 0.25) / steps) for i in range(1, steps + 1)])
+    found = df.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx(value, grid, accuracy).alias("_grid")
     )
+
+    def percentile(p: float) -> F.Column:
+        rank = F.lit(float(p)) * (F.col("n") - 1)
+        below = F.floor(rank)
+
+        def at(k: F.Column) -> F.Column:
+            step = F.floor(F.least(k + 1, F.col("n")) * steps / F.col("n"))
+            return F.get("_grid", F.greatest(step, F.lit(1)).cast("int") - 1)
+
+        return at(below) + (rank - below) * (at(below + 1) - at(below))
+
+    return found.select(*keys, "n", *[percentile(p).alias(name) for name, p in fractions])

@@ -97,13 +97,19 @@ def shortest_decimal(v: F.Column) -> F.Column:
     """A double as its shortest round-trip decimal in positional notation,
     with at least one digit after the point (40.0, 0.05, -1.5).
 
-    Casting a double to decimal goes through its shortest string form, so the
-    trailing zeros of the decimal are the only padding to strip.
+    The text of a double is that already, but for very small and large values,
+    which have an exponent; their digits are moved to its place.
     """
-    exact = v.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(exact, "0+$", "")
-    padded = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(v.isNotNull() & ~F.isnan(v), F.coalesce(padded, v.cast("string")))
+    text = v.cast("string")
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_replace(text, "E.*$|[-.]", ""), "(?<=.)0+$", "")
+    exponent = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.rpad(digits, exponent + 1, "0")
+    rest = F.substring(digits, exponent + 2, F.lit(20))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    moved = F.concat(sign, F.when(exponent < 0, small).otherwise(large))
+    return F.when(v.isNotNull() & ~F.isnan(v), F.when(exponent.isNull(), text).otherwise(moved))
 
 
 def record_to_fields(measurements: DataFrame) -> DataFrame:

@@ -135,15 +135,16 @@ def sync_store_job(spark: SparkSession, base: str, store_dir: str, quarantine_di
     """
     sinks.write_table(feed_page_rejects(spark, base), quarantine_dir)
     new_rows = feed_sync_batch(spark, base, store_dir)
-    sinks.write_by_year(new_rows, store_dir, mode="append")
+    sinks.write_by_year(new_rows, store_dir, mode="append", owner="station")
     return _store(spark, base, store_dir)
 
 
 def export_load_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
-    """Load the CSV export lines into the store partitioned by local year, and
-    quarantine the lines that cannot be loaded; reruns replace both."""
+    """Load the CSV export lines into the store by station and local year, and
+    quarantine the lines that cannot be loaded. Reruns replace both; other
+    stations' rows stay."""
     sinks.write_table(export_rejects(spark, base), quarantine_dir)
-    sinks.write_by_year(export_initial_load(spark, base), store_dir)
+    sinks.write_by_year(export_initial_load(spark, base), store_dir, owner="station")
 
 
 def onboard_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
@@ -151,7 +152,7 @@ def onboard_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir:
     each station's history to the store partitioned by local year."""
     sinks.write_table(export_rejects(spark, base), f"{quarantine_dir.rstrip('/')}/export_lines")
     sinks.write_table(feed_page_rejects(spark, base), f"{quarantine_dir.rstrip('/')}/feed_pages")
-    sinks.write_by_year(onboard_station_history(spark, base), store_dir)
+    sinks.write_by_year(onboard_station_history(spark, base), store_dir, owner="station")
 
 
 def load_and_sync_job(

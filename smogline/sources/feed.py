@@ -23,8 +23,9 @@ FEED_FIELDS = [
     ("no2_stundenmittelwerte_ug_m3", "no2"),
 ]
 
-#: ISO 8601 local time with a zone designator: 'Z', '+00:00' or '+02:00'.
-ISO_WITH_OFFSET = "yyyy-MM-dd'T'HH:mm:ssXXX"
+#: ISO 8601 time with an offset: seconds and their fraction may be missing,
+#: and the offset is 'Z', '+02:00', '+0200' or '+02'.
+ISO_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(?:(Z)|([+-]\d{2}):?(\d{2})?)$"
 
 RECORD = T.StructType(
     [
@@ -45,7 +46,15 @@ FEED_ROW_COLUMNS = ["station", "zeit", "pm10", "pm2_5", "o3", "nox"]
 
 def parse_iso_instant(text: F.Column) -> F.Column:
     """Instant of an ISO 8601 text with offset; NULL if it does not parse."""
-    return F.try_to_timestamp(text, F.lit(ISO_WITH_OFFSET))
+
+    def part(n: int) -> F.Column:
+        return F.regexp_extract(text, ISO_WITH_OFFSET, n)
+
+    def default(n: int, value: str) -> F.Column:
+        return F.when(part(n) == "", F.lit(value)).otherwise(part(n))
+
+    zone = F.when(part(3) == "Z", F.lit("Z")).otherwise(F.concat(part(4), F.lit(":"), default(5, "00")))
+    return F.when(text.rlike(ISO_WITH_OFFSET), F.concat(part(1), default(2, ":00"), zone)).try_cast("timestamp")
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
