@@ -1,6 +1,7 @@
 """Ingest jobs: feed pages, CSV exports, the stored table and its sync.
 
-The query functions return lazy DataFrames and write nothing.  The ``*_job``
+The query functions return DataFrames and write no results; some run a few jobs
+while building them, to count small sides of joins.  The ``*_job``
 functions below them perform the side effects (store appends, quarantines,
 partitioned writes) and take every output path as an argument.
 """
