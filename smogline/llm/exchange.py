@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GROUP_BYTES = 4_000_000
+GROUP_BYTES = 6_000_000
 PACKET = "part int, grp int, step int, names binary, extra binary"
 
 
