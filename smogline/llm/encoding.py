@@ -13,6 +13,8 @@ job starts and sent to the executors; truncation and padding stay off.
 from __future__ import annotations
 
 import hashlib
+import os
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -28,13 +30,14 @@ MOST_WORDS, MOST_CHUNKS, MOST_JOINS = 700_000, 20_000, 200_000
 
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class Encoder:
     """Packed ids of words and chunks. Each store starts anew when it is full."""
 
     def __init__(self, tokenizer: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already keep all cores busy
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
@@ -45,7 +48,7 @@ class Encoder:
         self.joins: dict[tuple[bytes, bytes], bool] = {}
 
     def encode(self, text: bytes) -> bytes:
-        return packed(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids)
+        return packed(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids)
 
     def learn(self, found: list[bytes]) -> None:
         """Make sure that all these words are known."""
