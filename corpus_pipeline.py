@@ -30,20 +30,28 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and all without an id."""
+    """Keep the first document of each group of near copies, and all without an id.
+
+    Different texts that share an id stay or go together; of equal ones, one stays.
+    """
     kept = group_near_duplicates(docs).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.filter("doc_id is null"))
+    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Replace credentials in the texts."""
-    return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace credentials in the texts, and bring their lengths up to date where the table has them."""
+    rows = redact_secrets(docs)
+    return rows.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else rows
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Drop or repeat documents so that each source has its share; one taken in part counts from half on."""
-    times = mix(docs, F.array("source")).select("doc_id", F.round("times").cast("int").alias("times")).filter("times > 0").dropDuplicates(["doc_id"])
-    return docs.join(times, "doc_id").withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(docs.columns)
+    """Drop or repeat documents so that each source has its share; one taken in part counts from half on.
+
+    Rows that share an id, or have none, are taken equally often.
+    """
+    times = mix(docs, F.array("source")).groupBy(F.col("doc_id").alias("id")).agg(F.round(F.max("times")).cast("int").alias("times"))
+    rows = docs.join(times.filter("times > 0"), F.col("doc_id").eqNullSafe(F.col("id")))
+    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), "times")).alias("pass")).drop("pass")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -26,9 +26,10 @@ NAVIGATION = r"^(?:[^|»>•]{1,60}[|»>•]){3,}"
 #: Punctuation: runs of symbols or exclamation marks after the words.
 NOISE = r"(?:[#*$%&<>]{2,}|!{2,})"
 BOILERPLATE = (
-    "all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies|"
-    "click here|subscribe to|sign up for|log ?in|lorem ipsum|powered by|permission is hereby granted|licensed under"
+    r"\b(?:all rights reserved|terms of (?:use|service)|privacy policy|cookie policy|accept (?:all )?cookies|"
+    r"click here|subscribe to|sign up for|log ?in|lorem ipsum|powered by|permission is hereby granted|licensed under)\b"
 )
+PHRASE_WORDS = 40  # a longer line may mention such a phrase in passing
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -65,7 +66,8 @@ def repeated_words(all_words: Column) -> Column:
 def bad_line(line: Column) -> Column:
     """Whether a line is navigation, noise or boilerplate rather than prose."""
     noise = F.regexp_count(line, F.lit(NOISE))
-    return line.rlike(NAVIGATION) | (noise * 4 > F.regexp_count(line, F.lit(SPACE)) + 1) | F.lower(line).rlike(BOILERPLATE)
+    n_words = F.regexp_count(line, F.lit(SPACE)) + 1
+    return line.rlike(NAVIGATION) | (noise * 4 > n_words) | (F.lower(line).rlike(BOILERPLATE) & (n_words <= PHRASE_WORDS))
 
 
 def clean_lines(documents: DataFrame) -> DataFrame:

@@ -38,9 +38,11 @@ def test_junk_lines_go_and_clean_documents_stay(spark):
     rng = random.Random(4)
     clean = "\n".join(" ".join("".join(rng.choices("aeinorst", k=5)) for _ in range(9)) + "." for _ in range(12))
     menu = "\n".join(f"Home {k} | News {k} | Sport {k} | Contact {k} | Help {k}" for k in range(12))
-    rows = clean_lines(spark.createDataFrame([(1, clean), (2, menu), (3, clean + "\nAll rights reserved.")], "doc_id long, text string"))
-    got = {r.doc_id: r for r in rows.collect()}
-    assert (got[1].kept, got[2].kept, got[3].kept) == (True, False, True)
+    passing = clean.replace("\n", " ") + " They met to log in and read the privacy policy."
+    texts = [(1, clean), (2, menu), (3, clean + "\nAll rights reserved."), (4, passing), (5, clean + "\nA catalog in the library.")]
+    got = {r.doc_id: r for r in clean_lines(spark.createDataFrame(texts, "doc_id long, text string")).collect()}
+    assert [got[k].kept for k in range(1, 6)] == [True, False, True, True, True]
+    assert (got[4].lost, got[5].lost) == (0, 0)
     assert got[3].clean_text == clean
 
 
