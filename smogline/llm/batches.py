@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from smogline.llm.hashing import pieces, text_buffer
 
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
 
 
 def held_out() -> Column:
@@ -31,15 +31,15 @@ def per_document(documents: DataFrame, schema: str, work: Callable[[list[str]],
 
     With ``carry``, each input row goes along as the struct ``row``.
     """
-    own = [held_out().alias("held_out"), F.col("text").cast("string").alias("text"), F.col("doc_id").cast("long").alias("doc_id")]
-    rows = documents.select(*own, *([F.struct(*documents.columns).alias("row")] if carry else []))
+    own = [held_out().alias("held_out"), F.col("doc_id").cast("long").alias("doc_id")]
+    rows = documents.select(*own, F.struct(*documents.columns).alias("row") if carry else F.col("text").cast("string").alias("text"))
     passed = StructType([rows.schema[k] for k in ("doc_id", "held_out", *(["row"] if carry else []))])
     result = StructType([*passed, *StructType.fromDDL(schema)])
     kinds = to_arrow_schema(result)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text")
+            texts = batch.column("row").field("text").cast(pa.string()) if carry else batch.column("text")
             for i, j in pieces(text_buffer(texts)[1], BATCH_BYTES):
                 found = work(texts.slice(i, j - i).to_pylist())
                 columns = [pa.array(found[k.name], k.type) if k.name in found else batch.column(k.name).slice(i, j - i) for k in kinds]
