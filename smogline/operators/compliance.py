@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from smogline.functions import calendar as cal
 from smogline.functions.stats import exact_sum, mean_above, mean_margin, pct_share
-from smogline.sources.catalog import broadcast_checked, limits_on
+from smogline.sources.catalog import broadcast_checked, limits_catalog, limits_on
 
 _COUNT_COLUMNS = ["n_above", "n_not_above", "n_missing", "pct_above", "breached"]
 
@@ -156,37 +156,93 @@ def hourly_summary(hourly: DataFrame) -> DataFrame:
     )
 
 
-REPORT_COLUMNS = [
-    "station_id", "parameter", "limit_name", "basis", "year", "threshold", "allowed", "mean", "n",
-    "n_above", "n_not_above", "n_missing", "pct_above", "breached",
-]
-
-
 def compliance_report(
-    readings: DataFrame, pollutants: DataFrame, min_months: int = 9, offset_hours: int = cal.DEFAULT_OFFSET_HOURS
+    readings: DataFrame,
+    pollutants: DataFrame,
+    min_months: int = 9,
+    offset_hours: int = cal.DEFAULT_OFFSET_HOURS,
+    period: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Every limit of every parameter on its own basis, one table.
 
     ``mean`` is set for annual rows only; ``n`` counts hours with a value
-    (annual), days (daily) or readings (hourly).  Each basis aggregates the
-    readings of its own limits.
+    (annual), days (daily) or readings (hourly).  The readings are aggregated
+    once, per station, parameter and day; all limits are judged on that table.
+    A day keeps its values, at most those of 24 hours, for the hourly limits.
+
+    With ``period``, the first and last local date, only its days count, but
+    whether a year is covered is still judged on all readings given.
     """
-    annual = annual_exceedances(readings, pollutants, min_months, offset_hours).select(
-        "station_id", "parameter", "limit_name", F.lit("year").alias("basis"), "year", "threshold",
-        "allowed", "mean", "n", *[F.lit(None).cast("long").alias(c) for c in ("n_above", "n_not_above", "n_missing")],
-        F.lit(None).cast("double").alias("pct_above"), "breached",
+    limits = broadcast_checked(limits_catalog(pollutants).where(F.col("basis").isNotNull()).drop("legend"))
+    days = _for_limited(readings, limits).groupBy(
+        "station_id", "parameter", cal.local_date("zeit", offset_hours).alias("date")
+    ).agg(
+        F.avg("value").alias("_mean"), F.sum("value").alias("_sum"), exact_sum().alias("_sum_u"),
+        F.count("value").alias("_n"), F.count(F.lit(1)).alias("_readings"), F.collect_list("value").alias("_values"),
+    )
+    hourly, has_value = F.col("basis") == "hour", F.col("_n") > 0
+    day_above = F.coalesce(mean_above("_mean", "_sum_u", "_n", "threshold"), F.lit(False)).cast("int")
+    hours_above = F.size(F.filter("_values", lambda v: v > F.col("threshold")))
+    judged = days.join(limits, "parameter").select(
+        "station_id", "parameter", "limit_name", "basis", F.year("date").alias("year"), "threshold", "allowed",
+        (F.lit(True) if period is None else F.col("date").between(*(F.lit(d).cast("date") for d in period))).alias("_chosen"),
+        F.when(has_value, cal.month_bit("date")).otherwise(0).alias("_month"),
+        "_sum", "_n", F.when(has_value, F.col("_sum_u")).otherwise(0).alias("_sum_u"),
+        F.when(hourly, F.col("_readings")).otherwise(1).alias("_total"),
+        F.when(hourly, hours_above).otherwise(day_above).alias("_above"),
+        F.when(hourly, F.col("_readings") - F.col("_n")).otherwise((~has_value).cast("int")).alias("_missing"),
+    )
+
+    def chosen(name: str) -> F.Column:
+        return F.when(F.col("_chosen"), F.col(name))
+
+    years = judged.groupBy("station_id", "parameter", "limit_name", "basis", "year", "threshold", "allowed").agg(
+        F.bit_count(F.bit_or("_month")).alias("_months"),
+        F.sum(chosen("_sum")).alias("_sum"),
+        F.sum(chosen("_n")).alias("_n"),
+        F.when(F.count(chosen("_sum_u")) == F.count_if("_chosen"), F.try_sum(chosen("_sum_u"))).alias("_sum_u"),
+        *[F.sum(chosen(f"_{c}")).alias(c) for c in ("total", "above", "missing")],
+    )
+    annual = F.col("basis") == "year"
+    mean = F.when(F.col("_n") > 0, F.col("_sum") / F.col("_n"))
+    years = years.where((F.col("total") > 0) & (~annual | (F.col("_n") > 0) & (F.col("_months") >= min_months)))
+    over = F.when(annual, mean_margin(mean, "_sum_u", "_n", "threshold") > 0).otherwise(F.col("above") > F.col("allowed"))
+    return years.select(
+        "station_id", "parameter", "limit_name", "basis", "year", "threshold", "allowed",
+        F.when(annual, mean).alias("mean"),
+        F.when(annual, F.col("_n")).otherwise(F.col("total")).alias("n"),
+        F.when(~annual, F.col("above")).alias("n_above"),
+        F.when(~annual, F.col("total") - F.col("above")).alias("n_not_above"),
+        F.when(~annual, F.col("missing")).alias("n_missing"),
+        F.when(~annual, pct_share("above", "total")).alias("pct_above"),
+        over.alias("breached"),
     )
 
-    def counted(df: DataFrame, basis: str) -> DataFrame:
-        return df.select(
-            "station_id", "parameter", "limit_name", F.lit(basis).alias("basis"), "year", "threshold",
-            "allowed", F.lit(None).cast("double").alias("mean"), F.col("_total").alias("n"),
-            "n_above", "n_not_above", "n_missing", "pct_above", "breached",
-        )
 
-    daily = counted(daily_exceedances(readings, pollutants, offset_hours), "day")
-    hourly = counted(hourly_exceedances(readings, pollutants, offset_hours), "hour")
-    return annual.unionByName(daily).unionByName(hourly).select(*REPORT_COLUMNS)
+def reportable_means(
+    readings: DataFrame, min_months: int = 9, min_capture: int = 90, offset_hours: int = cal.DEFAULT_OFFSET_HOURS
+) -> DataFrame:
+    """Annual means with two validity tests: months with a value, and the share of the year's hours with one.
+
+    Hours are bits of their day's mask, so several values in one hour count
+    once; the share is that of the whole calendar year.
+    """
+    hour = F.call_function("shiftleft", F.lit(1), cal.local_hour("zeit", offset_hours))
+    days = readings.where(F.col("value").isNotNull()).groupBy(
+        "station_id", "parameter", cal.local_date("zeit", offset_hours).alias("date")
+    ).agg(F.sum("value").alias("sum"), F.count("value").alias("n"), F.bit_count(F.bit_or(hour)).alias("hours"))
+    years = days.groupBy("station_id", "parameter", F.year("date").alias("year")).agg(
+        (F.sum("sum") / F.sum("n")).alias("mean"), F.sum("n").alias("n"), F.sum("hours").alias("hours"),
+        F.bit_count(F.bit_or(cal.month_bit("date"))).alias("n_months"),
+    )
+    first = F.make_date(F.col("year"), F.lit(1), F.lit(1))
+    in_year = F.datediff(F.add_months(first, 12), first) * 24
+    return years.select(
+        "station_id", "parameter", "year", "mean", "n", "n_months",
+        (F.col("n_months") >= min_months).alias("covered"),
+        pct_share("hours", in_year).alias("capture_pct"),
+        (100 * F.col("hours") >= min_capture * in_year).alias("reportable"),
+    )
 
 
 def network_compliance_matrix(report: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ to a shuffle join beyond it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.functions import calendar as cal
@@ -134,3 +134,28 @@ def event_year_summary(daily: DataFrame) -> DataFrame:
         "station_id", "parameter", "event_name", "event_year", "n_days", "mean_of_days", "max_day",
         F.when(F.col("_has_limit"), F.col("_above")).alias("days_above"),
     )
+
+
+def event_exposure(hourly: DataFrame, pollutants: DataFrame) -> DataFrame:
+    """Per occasion year: the peak, and how long and how far hours were above the daily limit.
+
+    Several values in one hour count as their mean; a missing hour ends a run.
+    Among the hours above, ``offset_hours - row_number`` is constant in a run.
+    """
+    keys = ["station_id", "parameter", "event_name", "event_year"]
+    hours = hourly.where(F.col("value").isNotNull()).groupBy(*keys, "offset_hours").agg(F.avg("value").alias("value"))
+    hours = hours.join(broadcast_checked(daily_limit(pollutants)), "parameter")
+    above = F.col("value") > F.col("daily_limit")
+    order = Window.partitionBy(*keys, "above").orderBy("offset_hours")
+    runs = hours.withColumn("above", above).withColumn("run", F.when(F.col("above"), F.col("offset_hours") - F.row_number().over(order)))
+    runs = runs.groupBy(*keys, "above", "run").agg(
+        F.max(F.struct("value", (-F.col("offset_hours")).alias("before"))).alias("peak"),
+        F.count_if("above").alias("hours"),
+        F.sum(F.when(F.col("above"), F.col("value") - F.col("daily_limit")).otherwise(0.0)).alias("area"),
+    )
+    found = runs.groupBy(*keys).agg(
+        F.max("peak").alias("top"), F.sum("hours").alias("hours_above"), F.max("hours").alias("longest_run"), F.sum("area").alias("area_above")
+    )
+    return found.select(
+        *keys, F.col("top.value").alias("peak"), (-F.col("top.before")).alias("peak_offset_hours"), "hours_above", "longest_run", "area_above"
+    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from smogline.operators import compliance as co
+from smogline.operators.filters import filter_years
 from smogline.plans.common import conform, network_readings, pollutants, stored_readings
 from smogline.sources.tables import load
 
@@ -145,3 +146,22 @@ def zone_compliance(spark: SparkSession, base: str) -> DataFrame:
     """Compliance per station zone (urban, traffic, ...), limit and year."""
     report = co.compliance_report(network_readings(spark, base), pollutants(spark, base))
     return conform(co.zone_compliance(report, load(spark, base, "stations")), ZONE_COMPLIANCE)
+
+
+REPORTABLE = (
+    "station_id bigint, parameter string, year int, mean double, n bigint, n_months int, covered boolean, "
+    "capture_pct double, reportable boolean"
+)
+
+
+def compliance_for_period(
+    spark: SparkSession, base: str, first: str = "2016-07-01", last: str = "2020-06-30"
+) -> DataFrame:
+    """The compliance report for a range of local dates; coverage is judged on whole years."""
+    years = filter_years(network_readings(spark, base), int(first[:4]), int(last[:4]))
+    return conform(co.compliance_report(years, pollutants(spark, base), period=(first, last)), REPORT)
+
+
+def annual_means_reportable(spark: SparkSession, base: str) -> DataFrame:
+    """Annual means, and whether enough of the year was measured to report them."""
+    return conform(co.reportable_means(network_readings(spark, base)), REPORTABLE)

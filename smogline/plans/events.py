@@ -22,6 +22,11 @@ EVENT_YEAR_SUMMARY = (
     "mean_of_days double, max_day double, days_above bigint"
 )
 
+EVENT_EXPOSURE = (
+    "station_id bigint, parameter string, event_name string, event_year int, peak double, peak_offset_hours int, "
+    "hours_above bigint, longest_run bigint, area_above double"
+)
+
 
 def _windows(spark: SparkSession, base: str) -> DataFrame:
     return ev.windows_for(load(spark, base, "observations"), load(spark, base, "occasions"))
@@ -49,3 +54,9 @@ def event_daily(spark: SparkSession, base: str) -> DataFrame:
 def event_year_summary(spark: SparkSession, base: str) -> DataFrame:
     """Per occasion year: mean of days, worst day and days above the limit."""
     return conform(ev.event_year_summary(_event_daily(spark, base)), EVENT_YEAR_SUMMARY)
+
+
+def event_exposure(spark: SparkSession, base: str) -> DataFrame:
+    """Per occasion year: peak, hours above the daily limit and the area above it."""
+    hourly = ev.event_hourly(network_readings(spark, base), _windows(spark, base))
+    return conform(ev.event_exposure(hourly, pollutants(spark, base)), EVENT_EXPOSURE)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from smogline.operators import compliance as co
@@ -138,3 +140,30 @@ def test_zone_compliance_normalises_zone_names(spark):
     out = {r.zone: (r.stations_evaluated, r.stations_breached, r.share_breached)
            for r in co.zone_compliance(report, stations).collect()}
     assert out == {"urban": (2, 1, 50.0), None: (1, 1, 100.0)}
+
+
+def test_report_for_a_period_judges_coverage_on_the_whole_year(spark):
+    cat = pollutants(spark, [("p", "annual", "jahr", None, 10.0), ("p", "daily", "datum", 0, 10.0), ("p", "hourly", "stunde", 1, 60.0)])
+    rows = [(1, "p", local(2019, m, 2, h), 10.0 * m) for m in range(1, 10) for h in (0, 1)]
+    out = {r.basis: r for r in co.compliance_report(readings(spark, rows), cat, period=("2019-07-01", "2019-12-31")).collect()}
+    assert (out["year"].mean, out["year"].n, out["year"].breached) == (80.0, 6, True)
+    assert (out["day"].n, out["day"].n_above, out["day"].breached) == (3, 3, True)
+    assert (out["hour"].n, out["hour"].n_above, out["hour"].breached) == (6, 6, True)
+
+
+def test_report_aggregates_the_readings_once(spark):
+    cat = pollutants(spark, [("p", "annual", "jahr", None, 10.0), ("p", "daily", "datum", 0, 10.0), ("p", "hourly", "stunde", 1, 60.0)])
+    rows = readings(spark, [(1, "p", local(2019, 1, 2, 0), 1.0)])
+    plan = co.compliance_report(rows.distinct(), cat)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD [station_id") == 1
+
+
+def test_reportable_means_need_nine_tenths_of_the_hours(spark):
+    def hours(year, n):
+        first = local(year, 1, 1)
+        return [(1, "p", first + dt.timedelta(hours=h), 2.0) for h in range(n)]
+
+    rows = hours(2021, 7884) + hours(2020, 7905) + [(1, "p", local(2021, 1, 1), 4.0)]
+    out = {r.year: r for r in co.reportable_means(readings(spark, rows)).collect()}
+    assert (out[2021].reportable, out[2021].n, out[2021].covered) == (True, 7885, True)
+    assert (out[2020].reportable, out[2020].covered) == (False, True)

@@ -50,3 +50,13 @@ def test_event_daily_compares_with_the_daily_limit(spark):
     summary = {r.parameter: r for r in ev.event_year_summary(daily).collect()}
     assert (summary["p"].n_days, summary["p"].days_above) == (1, 1)
     assert summary["q"].days_above is None
+
+
+def test_exposure_runs_end_at_missing_hours(spark):
+    cat = pollutants(spark, [("p", "daily", "datum", 3, 50.0)])
+    schema = "station_id bigint, parameter string, event_name string, event_year int, offset_hours int, value double"
+    rows = [(1, "p", "fair", 2020, h, v) for h, v in enumerate([40.0, 60.0, 70.0, None, 55.0])]
+    rows += [(2, "p", "fair", 2020, 0, 30.0), (2, "p", "fair", 2020, 0, 50.0), (2, "p", "fair", 2020, 3, 40.0)]
+    out = {r.station_id: r for r in ev.event_exposure(spark.createDataFrame(rows, schema), cat).collect()}
+    assert out[1][4:] == (70.0, 2, 3, 2, 35.0)
+    assert out[2][4:] == (40.0, 0, 0, 0, 0.0)
