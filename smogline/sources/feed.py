@@ -3,8 +3,9 @@
 A page is one JSON response ``{"nhits", "parameters", "records": [{"recordid",
 "fields": {...}, "record_timestamp"}]}`` saved with the station whose landing
 folder it came from.  Parsing is ``from_json`` against a declared schema; a
-body that is not an object with a ``records`` array (a truncated response,
-for instance) parses to NULL records and is quarantined.
+body that is not one object with a ``records`` array (a truncated response, or
+text after the object, for instance) parses to NULL records and is quarantined.
+A record that isn't an object has only NULL fields and costs the others nothing.
 """
 
 from __future__ import annotations
@@ -39,7 +40,8 @@ RECORD = T.StructType(
         ),
     ]
 )
-PAGE = T.StructType([T.StructField("records", T.ArrayType(RECORD))])
+#: Records are read as text first, so that one of another kind doesn't spoil its page.
+PAGES = T.ArrayType(T.StructType([T.StructField("records", T.ArrayType(T.StringType()))]))
 
 FEED_ROW_COLUMNS = ["station", "zeit", "pm10", "pm2_5", "o3", "nox"]
 
@@ -58,8 +60,14 @@ def parse_iso_instant(text: F.Column) -> F.Column:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """Pages with their body parsed into ``records`` (NULL if unreadable)."""
-    return pages.withColumn("records", F.from_json("body", PAGE).getField("records")).drop("body")
+    """Pages with their body parsed into ``records`` (NULL if unreadable).
+
+    The parser stops after the first object. As the only element of an array,
+    a body with anything after it is no valid JSON, or more than one element.
+    """
+    parsed = pages.withColumn("_pages", F.from_json(F.concat(F.lit("["), "body", F.lit("]")), PAGES))
+    texts = F.when(F.size("_pages") == 1, F.get("_pages", F.lit(0)).getField("records"))
+    return parsed.withColumn("records", F.transform(texts, lambda r: F.from_json(r, RECORD))).drop("body", "_pages")
 
 
 def page_rejects(pages: DataFrame) -> DataFrame:

@@ -133,3 +133,13 @@ def test_freshness_stream_restarts_from_its_checkpoint(spark, scratch):
     freshness_stream(spark, source, os.path.join(scratch, "ckpt_all"), fresh_snap)
     assert [tuple(r) for r in resumed] == [tuple(r) for r in spark.read.parquet(fresh_snap).collect()]
     assert resumed[0].feed_latest.hour == 14
+
+
+def test_text_after_a_page_rejects_it_and_a_bare_record_does_not(spark):
+    good = page(rec("2021-01-01T00:00:00Z", 5))
+    mixed = good.replace('"records": [', '"records": ["bare", ')
+    rows = [(n, 9, utc(2021, 1, 2), body) for n, body in enumerate([good, mixed, good + " trailing", good + ", " + good, good + "\n"])]
+    pages = spark.createDataFrame(rows, PAGES_SCHEMA)
+    assert mixed != good
+    assert {r.page_id for r in fd.page_rejects(pages).collect()} == {2, 3}
+    assert [(r.page_id, r.record_index) for r in fd.feed_records(pages).where("ts is not null").orderBy("page_id").collect()] == [(0, 0), (1, 1), (4, 0)]
