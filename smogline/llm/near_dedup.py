@@ -10,7 +10,7 @@ that sets stay together about as often as they are similar. Branching ends
 where a node has at most ``SMALL`` sets; these are compared exhaustively by
 their sketches. A pair at the threshold misses one tree with 3 % probability,
 all trees with 3 in 100,000. Nodes that don't get small, as their sets are too
-alike, are compared block by block.
+alike, are compared block by block, first with one member of theirs.
 
 What the sketches connect is a superset of the links but for that. Each such
 cluster is then compared on full sets, so every link is exact.
@@ -68,12 +68,35 @@ def _by_group(rows: DataFrame, compare: Callable[[pa.Table], list[tuple[int, int
     return rows.withColumn("batch", F.pmod("grp", F.lit(batches))).groupBy("batch").applyInArrow(run, LINKS)
 
 
-def _blocks(key: str, size: str) -> Column:
-    """Groups of at most about SMALL rows in which each pair of a key's rows meets."""
-    blocks = F.ceil(2 * F.col(size) / SMALL).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks)
-    pairs = F.transform(F.sequence(F.lit(0), blocks - 1), lambda j: F.xxhash64(F.col(key), F.least(own, j), F.greatest(own, j)))
-    return F.explode(F.when(F.col(size) <= SMALL, F.array(F.xxhash64(key))).otherwise(pairs))
+def _connected(rows: DataFrame, key: str, compare: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
+    """Links (a, b) that connect what ``compare`` finds alike among the rows of each ``key``.
+
+    ``n`` is the number of a key's rows and ``pivot`` its smallest id. A key
+    with many rows is cut into blocks, each of which also gets the pivot. Rows
+    connected with the pivot need no further comparison among themselves; only
+    the others meet all blocks. A group of near copies thus costs as much as it
+    has rows.
+    """
+    block = F.xxhash64("id")
+
+    def blocks(n: str) -> Column:
+        return F.ceil(2 * F.col(n) / SMALL).cast("int")
+
+    parts = F.when(F.col("n") <= SMALL, 1).otherwise(blocks("n"))
+    at = F.when(F.col("id") == F.col("pivot"), F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(block, parts).cast("int")))
+    links = materialize(_by_group(rows.withColumn("grp", F.explode(F.transform(at, lambda j: F.xxhash64(key, j)))), compare))
+
+    settled = links.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.lit(True).alias("settled")).distinct()
+    many = rows.filter(F.col("n") > SMALL).join(settled, ["id", "pivot"], "left")
+    many = many.withColumn("open", F.col("settled").isNull() & (F.col("id") != F.col("pivot"))).drop("settled")
+    left = materialize(many.groupBy(key).agg(F.count_if("open").alias("n_open")).filter("n_open > 0"))
+    if left.isEmpty():
+        return links
+    mine, other = F.pmod(block, blocks("n_open")).cast("int"), F.pmod(block, blocks("n")).cast("int")
+    met = F.transform(F.sequence(F.lit(0), blocks("n_open") - 1), lambda i: F.xxhash64(key, i, other))
+    meets = F.transform(F.sequence(F.lit(0), blocks("n") - 1), lambda j: F.xxhash64(key, mine, j))
+    grp = F.explode(F.when(F.col("open"), F.array_union(met, meets)).otherwise(met))
+    return links.union(_by_group(many.join(left, key).withColumn("grp", grp).drop("open", "n_open"), compare))
 
 
 def _branch(rows: DataFrame) -> DataFrame:
@@ -145,21 +168,21 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     small = None
     for depth in range(1, DEPTH + 1):
         rows = _branch(rows)
-        counts = rows.groupBy("node").agg(F.count("*").alias("n")).filter("n > 1")
+        counts = rows.groupBy("node").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).filter("n > 1")
         rows = materialize(rows.join(counts, "node"))
         done = rows if depth == DEPTH else rows.filter(F.col("n") <= SMALL)
         small = done if small is None else small.union(done)
-        rows = rows.filter(F.col("n") > SMALL).drop("n")
+        rows = rows.filter(F.col("n") > SMALL).drop("n", "pivot")
         if rows.isEmpty():
             break
-    clusters = connect(_by_group(small.select("id", "n_shingles", "minwise", _blocks("node", "n").alias("grp")), _alike))
+    clusters = connect(_connected(small, "node", _alike))
 
-    members = clusters.select(F.col("a").alias("id"), F.col("b").alias("cluster"))
+    members = clusters.select(F.col("a").alias("id"), F.col("b").alias("pivot"))
     members = members.union(clusters.select("b", "b").distinct())
-    members = members.join(members.groupBy("cluster").agg(F.count("*").alias("n")), "cluster")
+    members = members.join(members.groupBy("pivot").agg(F.count("*").alias("n")), "pivot")
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    near = materialize(texts.join(members, "id").select("id", "text", _blocks("cluster", "n").alias("grp")))
-    links = connect(_by_group(near, _similar)).select(F.col("a").alias("least"), F.col("b").alias("component"))
+    near = materialize(texts.join(members, "id").withColumn("cluster", F.col("pivot")))
+    links = connect(_connected(near, "cluster", _similar)).select(F.col("a").alias("least"), F.col("b").alias("component"))
 
     ids = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("least")).join(links, "least", "left")
     ids = ids.select("set_a", "set_b", F.coalesce("component", "least").alias("component"))

@@ -65,3 +65,17 @@ def test_near_duplicates(docs, none):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id != 5} == {(i, len(s), group[i]) for i, s in sets if i != 5}
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
     assert group_near_duplicates(none).count() == 0
+
+
+def test_groups_larger_than_a_block(spark, monkeypatch):
+    """Copies close to the first one, a chain that drifts away from it, and a group within reach of neither."""
+    from smogline.llm import near_dedup
+
+    monkeypatch.setattr(near_dedup, "SMALL", 20)
+    monkeypatch.setattr(near_dedup, "DEPTH", 1)
+    base = [f"w{k}" for k in range(400)]
+    rows = [(i, " ".join([*base[:i], f"new{i}", *base[i + 1 :]])) for i in range(60)]
+    rows += [(100 + i, " ".join(base[12 * i :] + [f"more{k}" for k in range(12 * i)])) for i in range(20)]
+    rows += [(200 + i, " ".join(f"far{k}" for k in range(i, 300))) for i in range(30)]
+    got = group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 0 if i < 200 else 200 for i, _ in rows}
