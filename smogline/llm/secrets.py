@@ -1,15 +1,16 @@
 """Find credentials in texts: fixed patterns, and a tagger for what they miss.
 
 The tagger is a linear-chain conditional random field. It tags tokens as the
-beginning, inside or outside of a secret from their shape, the words around
-them and features of the file, and is decoded by Viterbi. Tokens outside runs
-of ``LEAST`` letters, digits and ``+/_.=-`` with a digit can't belong to a
-secret. That splits a text's chain exactly, so only the pieces around such runs
-are decoded.
+beginning, inside or outside of a secret from their shape, how usual their
+letters are in the corpus and the words around them, and is decoded by Viterbi.
+Secrets hold no white space, so every run of ``LEAST`` or more other characters
+is a chain of its own, whatever it is made of. What a run's own text adds to the
+scores is worked out once per task and used again where the run comes back.
 
-It learns from the patterns' own findings in at most ``TRAIN_ROWS`` documents;
-in half of the cases the word that gave the secret away is hidden. All findings
-of the patterns stay; the tagger adds spans that don't overlap them.
+It learns in at most ``2 * TRAIN_ROWS`` documents from the patterns' own
+findings, in half of the cases without the word that gave the secret away, and
+from invented secrets of other kinds put between the documents' words. All
+findings of the patterns stay; the tagger adds spans that don't overlap them.
 
 Null and empty texts have no secrets. Repeated rows give equal results. Spans
 count code points and end exclusively.
@@ -18,8 +19,13 @@ count code points and end exclusively.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import string
 import zlib
+from bisect import bisect_right
+from collections import Counter
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -32,13 +38,16 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key)["']?\x20*[:
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST = 8
-RUN_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
-DIGIT = re.compile(r"[0-9]")
+RUN = re.compile(r"\S+")
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
 TRAIN_ROWS = 4_000
-BUCKETS = 1 << 12
-LONGEST = 40  # tokens of a chain to learn from
-BEFORE, AFTER = 40, 12  # characters of context around a run
+INVENTED, ORDINARY = 4_000, 8_000  # examples to learn from, about
+BUCKETS = 1 << 14
+LONGEST = 20  # tokens of a chain to learn from
+MOST_RUNS, MOST_TOKENS = 300_000, 1_000_000  # that a task remembers
+TELLING = dict.fromkeys("password passwd passphrase pwd secret token key api_key credential credentials login passwort kennwort contraseña passe".split())
+JOINTS = ("", "", ":", "=", "is", "is", "was", "ist", "es", "est")
+LOOKALIKES = str.maketrans("aeios", "@3!0$")
 OUT, BEGIN, IN = range(3)
 REDACTED = "[secret]"
 
@@ -52,149 +61,259 @@ def patterns(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def runs(text: str) -> list[tuple[int, int]]:
-    """Where secrets can be: runs with a digit."""
-    found, last = [], -1
-    for m in DIGIT.finditer(text):
-        if m.start() >= last:
-            a = b = m.start()
-            while a > 0 and text[a - 1] in RUN_CHARACTERS:
-                a -= 1
-            while b < len(text) and text[b] in RUN_CHARACTERS:
-                b += 1
-            last = b
-            if b - a >= LEAST:
-                found.append((a, b))
-    return found
-
-
-def _shape(token: str) -> list[str]:
-    digits = sum(c.isdigit() for c in token)
-    kinds = "d" * (digits > 0) + "l" * any(c.islower() for c in token) + "u" * any(c.isupper() for c in token)
-    changes = sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False))
-    size = min(len(token), 40) // 4
-    return [f"kind {kinds}", f"size {size}", f"kind {kinds} size {size}", f"changes {min(changes, 6)}", f"digits {4 * digits // len(token)}", f"hex {not set(token) - set('0123456789abcdef')}"]
-
-
-def chain(text: str, a: int, b: int, hide: bool = False) -> tuple[list[tuple[int, int]], np.ndarray, np.ndarray]:
-    """Tokens around a run, their features' buckets, and which of them may be part of a secret."""
-    low = max(0, a - BEFORE)
-    found = [(m.start() + low, m.end() + low, m[0]) for m in TOKEN.finditer(text[low : b + AFTER])]
-    words = [t.lower() if t.isalpha() else t if len(t) == 1 else "0" for _, _, t in found]
-    code = sum(text.count(c, low, b + AFTER) for c in "{}();=<>")
-    file = [f"code {min(code, 4)}", f"lines {text.count(chr(10), low, b + AFTER) > 1}"]
-    rows = []
-    for i, (_, _, token) in enumerate(found):
-        near = [words[i - k] if i >= k else "" for k in (1, 2, 3)] + [words[i + 1] if i + 1 < len(words) else ""]
-        clue = next((w for w in reversed(words[max(0, i - 5) : i]) if len(w) > 1 and w != "0"), "")
-        if hide:
-            near, clue = [w if len(w) < 2 else "?" for w in near], "?"
-        names = _shape(token) + file + [f"{k} {w}" for k, w in enumerate(near)] + [f"clue {clue}"]
-        rows.append([zlib.crc32(n.encode()) % BUCKETS for n in names])
-    free = np.array([a <= x and y <= b and len(t) >= 1 for x, y, t in found], bool)
-    return [(x, y) for x, y, _ in found], np.array(rows, np.int32).reshape(len(found), -1), free
+def _name(word: str) -> str:
+    """What a word counts as where it stands near a run."""
+    bare = word.strip(string.punctuation).lower()
+    if bare.isalpha():
+        return bare
+    return "0" if any(map(str.isdigit, bare)) else bare or word[:2]
+
+
+def _buckets(names: list[str]) -> list[int]:
+    return [zlib.crc32(n.encode()) % BUCKETS for n in names]
+
+
+def _near(name: str) -> list[list[int]]:
+    """Features of a run that has a word of this name one, two or three places before it, or right after it."""
+    return [_buckets([f"{k} {name}", f"{'near' if k < 3 else 'next'} {name}"]) for k in range(4)]
+
+
+def _kinds(text: str) -> str:
+    if text.isalpha():
+        return "l" if text.islower() else "u" if text.isupper() else "lu"
+    return "d" * any(map(str.isdigit, text)) + "l" * any(map(str.islower, text)) + "u" * any(map(str.isupper, text))
+
+
+@lru_cache(maxsize=100_000)
+def _named(*values: str | int) -> tuple[int, ...]:
+    """Features that say what each of the values is."""
+    return tuple(_buckets([f"{values[0]} {k} {v}" for k, v in enumerate(values[1:])]))
+
+
+def _shape(token: str) -> tuple[int, ...]:
+    kinds, size, digits, changes = _kinds(token), min(len(token), 40) // 4, 0, 0
+    if "d" in kinds:
+        digits = 4 * sum(map(str.isdigit, token)) // len(token)
+        changes = min(6, sum(a.isdigit() != b.isdigit() for a, b in zip(token, token[1:], strict=False)))
+    return _named("token", f"{kinds} {size}", changes, digits, not token.strip("0123456789abcdef"), token if len(token) == 1 else kinds)
+
+
+def _own(run: str, usual: frozenset[str]) -> list[tuple[int, ...]]:
+    """Features of each token of a run that follow from the run itself."""
+    bare = run.strip(string.punctuation)
+    kinds, triples = _kinds(bare), max(1, len(bare) - 2)
+    odd = len([i for i in range(len(bare) - 2) if bare[i : i + 3] not in usual])
+    symbols = 0 if bare.isalnum() else min(3, sum(not c.isalnum() for c in bare))
+    capitals = 0 if bare[1:].islower() else min(4, sum(map(str.isupper, bare[1:])))
+    whole = _named("run", f"{kinds} {symbols}", min(odd, 8), f"{5 * odd // triples} {kinds}", capitals, min(len(bare), 48) // 4)
+    tokens, rows, last, one = TOKEN.findall(run), [], "", ""
+    for i, token in enumerate(tokens):
+        rows.append(_shape(token) + whole + _named("inside", one, f"{last} {one}", min(len(tokens) - i, 3)))
+        if i + 1 < len(tokens):
+            last, one = one, _name(token)
+    return rows
 
 
 class Tagger:
-    """Weights of features and of steps from tag to tag."""
+    """Weights of features and of steps from tag to tag, and the letter triples that are usual in the corpus."""
 
-    def __init__(self):
-        self.weights, self.steps = np.zeros((BUCKETS, 3)), np.zeros((3, 3))
+    def __init__(self, usual: frozenset[str] = frozenset()):
+        self.weights, self.steps, self.usual = np.zeros((BUCKETS, 3)), np.zeros((3, 3)), usual
+        self.names = {"": 0}  # of words met near runs while learning; others say nothing
         self.steps[OUT, IN] = -1e4  # a secret begins before it goes on
+        self.forget()
+
+    def __getstate__(self) -> dict:
+        return {k: getattr(self, k) for k in ("weights", "steps", "usual", "names")}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self.forget()
 
-    def scores(self, features: np.ndarray, free: np.ndarray) -> np.ndarray:
-        scores = self.weights[features].sum(axis=-2)
-        scores[~free, 1:] = -1e4
-        return scores
+    def forget(self) -> None:
+        """Start the store of words anew: what each adds to the scores near it, and to those of its own tokens."""
+        self.known: dict[str, int] = {}
+        self.near = self.weights[np.array([_near(n) for n in self.names])].sum(axis=2)
+        self.name, self.own = np.zeros(0, np.int64), np.zeros((0, 3))
+        self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def fit(self, chains: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int = 60, rate: float = 0.3) -> Tagger:
-        """Maximise the likelihood of (features, free, tags) by AdaGrad, all chains at once."""
+    def fit(self, chains: list[tuple[list[tuple[int, ...]], list[int], float]], rounds: int = 60, rate: float = 0.3) -> Tagger:
+        """Maximise the likelihood of (features, tags, weight) by AdaGrad, all chains at once."""
         if not chains:
             return self
-        n, longest, width = len(chains), max(len(c[2]) for c in chains), chains[0][0].shape[1]
-        features, free = np.zeros((n, longest, width), np.int32), np.zeros((n, longest), bool)
-        tags, there = np.zeros((n, longest), np.int64), np.zeros((n, longest), bool)
-        for k, (f, may, tag) in enumerate(chains):
-            features[k, : len(tag)], free[k, : len(tag)], tags[k, : len(tag)], there[k, : len(tag)] = f, may, tag, True
-        truth = np.eye(3)[tags]
-        pairs = np.einsum("nti,ntj->ij", truth[:, :-1] * there[:, 1:, None], truth[:, 1:])
+        chains = sorted(chains, key=lambda c: len(c[1]))
+        features = np.array([row for c in chains for row in c[0]], np.int32)
+        truth = np.eye(3)[[tag for c in chains for tag in c[1]]]
+        weight, length = np.array([c[2] for c in chains]), np.array([len(c[1]) for c in chains])
+        each, heavy = features.ravel(), np.repeat(weight, length)[:, None]
+        groups, at = [], 0  # chains of one length each: where their tokens are, how many chains, their weights
+        for size in np.unique(length).tolist():
+            own = weight[length == size]
+            groups.append((slice(at, at + size * len(own)), len(own), own))
+            at += size * len(own)
         past, past_steps = np.full_like(self.weights, 1e-6), np.full_like(self.steps, 1e-6)
         for _ in range(rounds):
-            scores = np.where(there[..., None], self.scores(features, free), 0.0)
-            forward, backward = np.zeros_like(scores), np.zeros_like(scores)
-            forward[:, 0] = scores[:, 0] + [0, 0, -1e4]
-            for t in range(1, longest):
-                forward[:, t] = np.logaddexp.reduce(forward[:, t - 1, :, None] + self.steps, axis=1) + scores[:, t]
-            for t in range(longest - 2, -1, -1):
-                backward[:, t] = np.logaddexp.reduce(self.steps + (scores[:, t + 1] + backward[:, t + 1])[:, None], axis=2)
-            total = np.logaddexp.reduce(forward[:, -1], axis=1)
-            odds = np.exp(forward + backward - total[:, None, None])
-            both = np.exp(forward[:, :-1, :, None] + self.steps + (scores[:, 1:] + backward[:, 1:])[:, :, None] - total[:, None, None, None])
-            slope = (truth - odds) * there[..., None]
-            change = np.stack([np.bincount(features.ravel(), np.repeat(slope[..., k].ravel(), width), BUCKETS) for k in range(3)], axis=1) - 0.05 * self.weights
-            change_steps = pairs - (both * there[:, 1:, None, None]).sum(axis=(0, 1)) - 0.05 * np.where(self.steps > -100, self.steps, 0)
+            flat = self.weights[features].sum(axis=1)
+            odds, change_steps = np.zeros_like(flat), -0.05 * np.where(self.steps > -100, self.steps, 0)
+            for part, n, own in groups:
+                scores, real = flat[part].reshape(n, -1, 3), truth[part].reshape(n, -1, 3)
+                forward, backward = np.zeros_like(scores), np.zeros_like(scores)
+                forward[:, 0] = scores[:, 0] + [0, 0, -1e4]
+                for t in range(1, scores.shape[1]):
+                    forward[:, t] = np.logaddexp.reduce(forward[:, t - 1, :, None] + self.steps, axis=1) + scores[:, t]
+                for t in range(scores.shape[1] - 2, -1, -1):
+                    backward[:, t] = np.logaddexp.reduce(self.steps + (scores[:, t + 1] + backward[:, t + 1])[:, None], axis=2)
+                total = np.logaddexp.reduce(forward[:, -1], axis=1)
+                odds[part] = np.exp(forward + backward - total[:, None, None]).reshape(-1, 3)
+                both = np.exp(forward[:, :-1, :, None] + self.steps + (scores[:, 1:] + backward[:, 1:])[:, :, None] - total[:, None, None, None])
+                change_steps += np.einsum("n,ntij->ij", own, real[:, :-1, :, None] * real[:, 1:, None] - both)
+            slope = (truth - odds) * heavy
+            change = np.stack([np.bincount(each, np.repeat(slope[:, k], features.shape[1]), BUCKETS) for k in range(3)], axis=1) - 0.05 * self.weights
             change_steps[OUT, IN] = 0
             past, past_steps = past + change**2, past_steps + change_steps**2
             self.weights += rate * change / np.sqrt(past)
             self.steps += rate * change_steps / np.sqrt(past_steps)
+        self.forget()
         return self
 
-    def decode(self, features: np.ndarray, free: np.ndarray) -> list[int]:
-        """The likeliest tags, by Viterbi."""
-        scores, back = self.scores(features, free), []
-        best = scores[0] + [0, 0, -1e4]
-        for now in scores[1:]:
-            all_steps = best[:, None] + self.steps
-            back.append(all_steps.argmax(axis=0))
-            best = all_steps.max(axis=0) + now
-        tags = [int(best.argmax())]
-        for step in reversed(back):
-            tags.append(int(step[tags[-1]]))
-        return tags[::-1]
+    def learn(self, words: list[str]) -> np.ndarray:
+        """Places of the words in the store, which gets those that it lacks."""
+        if len(self.known) > MOST_RUNS or len(self.own) > MOST_TOKENS:
+            self.forget()
+        new = list(dict.fromkeys(w for w in words if w not in self.known))
+        if new:
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
+            rows = [_own(w, self.usual) if len(w) >= LEAST else [] for w in new]
+            count = np.array([len(r) for r in rows])
+            self.first = np.append(self.first, len(self.own) + np.cumsum(count) - count)
+            self.count = np.append(self.count, count)
+            self.name = np.append(self.name, [self.names.get(_name(w), 0) for w in new])
+            if count.any():
+                self.own = np.concatenate([self.own, self.weights[np.array([x for r in rows for x in r])].sum(axis=1)])
+        return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+
+    def decode(self, first: np.ndarray, count: np.ndarray, around: np.ndarray) -> list[np.ndarray]:
+        """The likeliest tags by Viterbi, all chains at once and the longest first: for each place, those of the chains that reach it."""
+        reach = np.searchsorted(-count, -np.arange(count[0]), "left")
+        best, back = self.own[first] + around + [0, 0, -1e4], []
+        for t, k in enumerate(reach[1:].tolist(), 1):
+            steps = best[:k, :, None] + self.steps
+            back.append(steps.argmax(axis=1).astype(np.int8))
+            best[:k] = steps.max(axis=1) + self.own[first[:k] + t] + around[:k]
+        tag, tags = best.argmax(axis=1).astype(np.int8), []
+        for k, step in zip(reach[:0:-1].tolist(), reversed(back), strict=True):
+            tags.append(tag[:k].copy())
+            tag[:k] = step[np.arange(k), tag[:k]]
+        return [tag, *reversed(tags)]
+
+
+def invent(rng: random.Random, words: list[str], told: bool) -> str:
+    """A secret as people or programs make them; those made of words only where a word tells of them."""
+    kind = rng.randrange(6 if told else 3)
+    if kind < 3:
+        signs = (string.ascii_letters + string.digits, string.ascii_letters, string.ascii_letters + string.digits + "!@#$%^&*?+-_")[kind]
+        return "".join(rng.choices(signs, k=rng.randint(LEAST, 32)))
+    some = [w for w in rng.choices(words, k=12) if w.isalpha() and len(w) > 2][:3] or ["open", "sesame"]
+    joined = "".join(w.capitalize() if kind < 5 else w.lower() for w in some)
+    if kind == 4:
+        joined = some[0].capitalize().translate(LOOKALIKES) + rng.choice("!?#*") + str(rng.randrange(1000))
+    return joined if len(joined) >= LEAST else joined + "".join(rng.choices(string.ascii_letters, k=LEAST))
+
+
+def _example(tagger: Tagger, words: list[str], at: int, secrets: list[tuple[int, int]], weight: float = 1.0, hide: bool = False) -> list[tuple]:
+    """The chain of the run ``words[at]``, in which the given spans are secret, unless it is too long to learn from."""
+    around = [words[at - k] if at >= k else "" for k in (1, 2, 3)] + [words[at + 1] if at + 1 < len(words) else ""]
+    names = ["" if hide and len(w) > 1 else _name(w) for w in around]
+    for name in names:
+        tagger.names.setdefault(name, len(tagger.names))
+    near = tuple(x for k, name in enumerate(names) for x in _near(name)[k])
+    tags = []
+    for m in TOKEN.finditer(words[at]):
+        inside = any(a <= m.start() and m.end() <= b for a, b in secrets)
+        tags.append((IN if tags and tags[-1] else BEGIN) if inside else OUT)
+    return [([row + near for row in _own(words[at], tagger.usual)], tags, weight)] if len(tags) <= LONGEST else []
 
 
 def learn_secrets(documents: DataFrame) -> Tagger:
-    """Fit a tagger on runs in documents drawn by a hash; what the patterns find is secret."""
+    """Fit a tagger on documents drawn by a hash: what the patterns find is secret, and so are invented secrets put into them."""
     text = F.col("text").cast("string")
-    drawn = draw(documents, TRAIN_ROWS).filter(text.rlike("[0-9]{2}")).select(text.alias("text"))
-    chains = []
-    for row in drawn.collect():
-        known = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(row.text) if len(m[2]) >= 8]
-        known += [(a, b) for a, kind, b in patterns(row.text) if kind]
-        for a, b in runs(row.text):
+    texts = sorted(row.text for row in draw(documents, TRAIN_ROWS).filter(text.isNotNull()).select(text.alias("text")).collect())
+    triples, long = Counter(), 0
+    for text in texts:
+        words = text.split()
+        long += sum(len(w) >= LEAST for w in words)
+        triples.update({w[i : i + 3] for w in {w.strip(string.punctuation) for w in words} for i in range(len(w) - 2)})
+    tagger, rng, chains = Tagger(frozenset(t for t, n in triples.items() if n > 1)), random.Random(1), []
+    share, each = min(1.0, ORDINARY / max(1, long)), -(-INVENTED // max(1, len(texts)))
+    for text in texts:
+        known = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
+        known += [(a, b) for a, kind, b in patterns(text) if kind]
+        places = [m.span() for m in RUN.finditer(text)] if known else []
+        words, secret = text.split(), set()
+        for a, b in known:
+            at = bisect_right(places, (a, len(text))) - 1
+            secret.add(at)
             for hide in (False, True):
-                tokens, features, free = chain(row.text, a, b, hide)
-                tags = np.zeros(len(tokens), np.int64)
-                for k, (x, y) in enumerate(tokens):
-                    inside = free[k] and any(p <= x and y <= q for p, q in known)
-                    tags[k] = (IN if k and tags[k - 1] else BEGIN) if inside else OUT
-                if len(tags) <= LONGEST:
-                    chains.append((features, free, tags))
-    return Tagger().fit(chains)
-
-
-def tagged(tagger: Tagger, text: str) -> list[tuple[int, int]]:
-    """(start, end) of the secrets that the tagger finds."""
-    found = []
-    for a, b in runs(text):
-        tokens, features, free = chain(text, a, b)
+                chains += _example(tagger, words, at, [(a - places[at][0], b - places[at][0])], hide=hide)
+        secret.update(i + k for i, w in enumerate(words) if _name(w) in TELLING for k in (1, 2, 3))  # may be, unknown to the patterns
+        plain = [i for i, w in enumerate(words) if len(w) >= LEAST and i not in secret]
+        for i in plain:
+            if rng.random() < share:
+                chains += _example(tagger, words, i, [], 1 / share)
+        for _ in range(each if words else 0):
+            i, told = rng.randrange(len(words)), rng.random() < 0.7
+            before = words[max(0, i - 3) : i] + ([w for w in (rng.choice(list(TELLING)), rng.choice(JOINTS)) if w] if told else [])
+            left, right = rng.choice([("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("'", "'"), ("(", ")")])
+            value = invent(rng, words, told)
+            chains += _example(tagger, [*before, left + value + right, *words[i : i + 1]], len(before), [(len(left), len(left + value))])
+            if told and plain:  # not every word after a telling one is secret
+                chains += _example(tagger, [*before, words[rng.choice(plain)], *words[i : i + 1]], len(before), [])
+    return tagger.fit(chains)
+
+
+def tagged(tagger: Tagger, texts: list[str | None]) -> list[list[tuple[int, int]]]:
+    """(start, end) of the secrets that the tagger finds in each text."""
+    words, starts = [""] * 3, []
+    for text in texts:
+        starts.append(len(words))
+        words += (text or "").split()
+        words += [""] * 3
+    found: list[list[tuple[int, int]]] = [[] for _ in texts]
+    ids = tagger.learn(words)
+    at = np.flatnonzero(tagger.count[ids])
+    if not len(at):
+        return found
+    at = at[np.argsort(-tagger.count[ids[at]], kind="stable")]
+    around = sum(tagger.near[tagger.name[ids[at + step]], k] for k, step in enumerate((-1, -2, -3, 1)))
+    tags = tagger.decode(tagger.first[ids[at]], tagger.count[ids[at]], around)
+    secret = np.zeros(len(at), bool)
+    for now in tags:
+        secret[: len(now)] |= now > 0
+    places: dict[int, list[tuple[int, int]]] = {}
+    for i in sorted(np.flatnonzero(secret).tolist(), key=at.__getitem__):
+        k = bisect_right(starts, at[i]) - 1
+        if k not in places:
+            places[k] = [m.span() for m in RUN.finditer(texts[k])]
+        low, high = places[k][at[i] - starts[k]]
         start = None
-        for (x, y), tag in zip([*tokens, (0, 0)], [*tagger.decode(features, free), OUT], strict=True):
+        for t, m in enumerate(TOKEN.finditer(texts[k], low, high)):
+            tag = tags[t][i]
             if start is not None and tag != IN:
-                if end - start >= LEAST:
-                    found.append((start, end))
+                found[k].append((start, end))
                 start = None
             if tag == BEGIN:
-                start = x
-            end = y
-    return found
+                start = m.start()
+            end = m.end()
+        if start is not None:
+            found[k].append((start, end))
+    return [[(a, b) for a, b in spans if b - a >= LEAST] for spans in found]
 
 
 def scan_texts(tagger: Tagger, texts: list[str | None]) -> dict[str, list]:
     out: dict[str, list] = {k: [] for k in ("n_assign", "n_access", "n_hex", "base_sha256", "spans", "found")}
-    for text in texts:
+    for text, spans in zip(texts, tagged(tagger, texts), strict=True):
         base = patterns(text or "")
-        more = [(a, 3, b) for a, b in tagged(tagger, text or "") if not any(a < y and x < b for x, _, y in base)]
+        more = [(a, 3, b) for a, b in spans if not any(a < y and x < b for x, _, y in base)]
         listed = [[f"{KINDS[k]}:{a}:{b}" for a, k, b in sorted(s)] for s in (base, base + more)]
         for k in range(3):
             out[f"n_{KINDS[k]}"].append(sum(x[1] == k for x in base))
@@ -211,12 +330,11 @@ def find_secrets(documents: DataFrame, tagger: Tagger | None = None) -> DataFram
     return per_document(documents, schema, lambda texts: scan_texts(shared.value, texts)).drop("held_out")
 
 
-def redact(tagger: Tagger, text: str | None) -> str | None:
-    """The text with every secret replaced by ``REDACTED``."""
+def redact(text: str | None, more: list[tuple[int, int]]) -> str | None:
+    """The text with what the patterns find and the spans ``more`` replaced by ``REDACTED``."""
     if text is None:
         return None
-    base = patterns(text)
-    spans, at, out = sorted([(a, b) for a, _, b in base] + tagged(tagger, text)), 0, []
+    spans, at, out = sorted([(a, b) for a, _, b in patterns(text)] + more), 0, []
     for a, b in spans:
         if a >= at:
             out += [text[at:a], REDACTED]
@@ -227,5 +345,5 @@ def redact(tagger: Tagger, text: str | None) -> str | None:
 def redact_secrets(documents: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """The same rows and columns, with every secret in the texts replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(tagger or learn_secrets(documents))
-    rows = per_document(documents, "clean string", lambda texts: {"clean": [redact(shared.value, t) for t in texts]}, carry=True)
+    rows = per_document(documents, "clean string", lambda texts: {"clean": list(map(redact, texts, tagged(shared.value, texts)))}, carry=True)
     return rows.select(*(F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

@@ -16,7 +16,7 @@ from smogline.llm.language import identify_languages
 from smogline.llm.line_rules import clean_lines
 from smogline.llm.merkle import compare_with_edits
 from smogline.llm.mixing import mix, route, source_targets
-from smogline.llm.secrets import find_secrets, redact_secrets
+from smogline.llm.secrets import find_secrets, learn_secrets, redact_secrets
 from smogline.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -83,6 +83,21 @@ def test_secrets(docs, none):
     assert find_secrets(none).count() == 0
 
 
+def test_secrets_of_letters_or_with_symbols(spark, docs):
+    # all credentials here are made up for the test
+    told = ["CorrectHorseBattery", "P@ssw0rd!", "qXvTbLmWzKpRnYhJcDfG"]
+    rows = [(1000 + i, f"the password is {x} for now", "en", "s1", "") for i, x in enumerate(told)]
+    rows.append((1010, "the password is important for everyone and the committee discussed it", "en", "s1", ""))
+    more = docs.union(spark.createDataFrame(rows, docs.schema))
+    tagger = learn_secrets(more)
+    found = {r.doc_id: r.found for r in find_secrets(more, tagger).filter("doc_id >= 1000").collect()}
+    clean = {r.doc_id: r.text for r in redact_secrets(more, tagger).filter("doc_id >= 1000").collect()}
+    for i, secret in enumerate(told):
+        assert [x.kind for x in found[1000 + i]] == ["tagged"]
+        assert secret.rstrip("!") not in clean[1000 + i] and clean[1000 + i].startswith("the password is [secret]")
+    assert found[1010] == []
+
+
 def test_languages(docs, none):
     rows = identify_languages(docs).join(docs.dropDuplicates(["doc_id"]), "doc_id").filter("doc_id < 60 and held_out")
     assert rows.filter("lang = lang_pred").count() >= 0.9 * rows.count() > 0
