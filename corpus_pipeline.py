@@ -22,6 +22,8 @@ from smogline.llm.near_dedup import group_near_duplicates
 from smogline.llm.queries import VOCABULARY
 from smogline.llm.secrets import redact_secrets
 
+NEAR_WORDS, NEAR_SIMILARITY = 5, 80  # near copies share 80 % of their passages of five words
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents without a recognisable language, and note the language found in the others."""
@@ -34,7 +36,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
     Different texts that share an id stay or go together; of equal ones, one stays.
     """
-    kept = group_near_duplicates(docs).filter("kept").select("doc_id").distinct()
+    kept = group_near_duplicates(docs, NEAR_WORDS, NEAR_SIMILARITY).filter("kept").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns).union(docs.filter("doc_id is null"))
 
 

@@ -1,15 +1,16 @@
 """Group near-duplicate documents by a chosen-path similarity join.
 
 A document's set holds its word shingles; two documents are linked when the
-sets' Jaccard similarity is at least ``SIMILARITY``, and groups are what links
+sets' Jaccard similarity is at least a given one, and groups are what links
 connect. Equal sets count as one from the start.
 
-The search grows ``TREES`` independent trees. At each node, the sets branch by
+The search grows several independent trees. At each node, the sets branch by
 the minwise values at ``BRANCHES`` positions that the node's path chooses, so
 that sets stay together about as often as they are similar. Branching ends
 where a node has at most ``SMALL`` sets; these are compared exhaustively by
-their sketches. A pair at the threshold misses one tree with 3 % probability,
-all trees with 3 in 100,000. Nodes that don't get small, as their sets are too
+their sketches. A pair at a threshold of 85 % misses one tree with 3 %
+probability, one at 80 % with 6 %; there are as many trees as it takes to miss
+all of them with less than ``MISSED``. Nodes that don't get small, as their sets are too
 alike, are compared block by block, first with one member of theirs.
 
 What the sketches connect is a superset of the links but for that. Each such
@@ -22,7 +23,9 @@ stand for others, and form groups of their own without an id.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +36,11 @@ from smogline.checkpoints import materialize
 from smogline.llm.hashing import text_buffer
 from smogline.llm.shingles import VALUES, shingles, sketches
 
-SIZE = 3
-SIMILARITY = 85  # per cent
-TREES, BRANCHES, DEPTH = 3, 2, 8
+SIZE = 3  # words of a shingle, unless given
+SIMILARITY = 85  # per cent, unless given
+BRANCHES, DEPTH, MISSED = 2, 8, 4e-5
 SMALL = 2_000
 BATCH = 1_000  # rows that a task compares in one call, about
-SLACK = 0.18  # four standard deviations of a similarity estimated from 64 values
 LINKS = "a long, b long"
 
 
@@ -109,22 +111,29 @@ def _branch(rows: DataFrame) -> DataFrame:
     return rows.withColumn("node", F.explode(F.array(*map(below, range(BRANCHES)))))
 
 
-def _alike(table: pa.Table) -> list[tuple[int, int]]:
-    """Connect the sets of a node whose sketches are alike."""
+def trees(similarity: int) -> int:
+    """How many trees it takes to find pairs of this similarity, in per cent."""
+    apart = (1 - similarity / 100) / (similarity / 100)  # a pair leaves a whole tree with probability apart**BRANCHES
+    return math.ceil(math.log(MISSED) / (BRANCHES * math.log(apart))) if apart else 1
+
+
+def _alike(table: pa.Table, similarity: int) -> list[tuple[int, int]]:
+    """Connect the sets of a node whose sketches are alike, give or take four standard deviations."""
+    share = similarity / 100
     least = np.frombuffer(b"".join(table["minwise"].to_pylist()), np.uint32).reshape(-1, VALUES)
-    size, enough = table["n_shingles"].to_numpy(), (SIMILARITY / 100 - SLACK) * VALUES
+    size, enough = table["n_shingles"].to_numpy(), share * VALUES - 4 * math.sqrt(share * (1 - share) * VALUES)
 
     def linked(i: int) -> np.ndarray:
         rest = size[i + 1 :]
-        near = 100 * np.minimum(size[i], rest) >= SIMILARITY * np.maximum(size[i], rest)
+        near = 100 * np.minimum(size[i], rest) >= similarity * np.maximum(size[i], rest)
         return near & ((least[i + 1 :] == least[i]).sum(axis=1) >= enough)
 
     return stars(table["id"].to_numpy(), linked)
 
 
-def _similar(table: pa.Table) -> list[tuple[int, int]]:
+def _similar(table: pa.Table, words: int, similarity: int) -> list[tuple[int, int]]:
     """Connect the documents of a cluster whose full sets are similar enough."""
-    names, first = shingles(*text_buffer(table["text"]), SIZE)
+    names, first = shingles(*text_buffer(table["text"]), words)
     values, place = np.unique(names, return_inverse=True)
     size, mine = np.diff(first), np.zeros(len(values), bool)
 
@@ -132,7 +141,7 @@ def _similar(table: pa.Table) -> list[tuple[int, int]]:
         mine[:] = False
         mine[place[first[i] : first[i + 1]]] = True
         both = np.add.reduceat(mine[place[first[i + 1] :]], first[i + 1 : -1] - first[i + 1], dtype=np.int64)
-        return 100 * both >= SIMILARITY * (size[i] + size[i + 1 :] - both)
+        return 100 * both >= similarity * (size[i] + size[i + 1 :] - both)
 
     return stars(table["id"].to_numpy(), linked)
 
@@ -158,13 +167,18 @@ def connect(links: DataFrame) -> DataFrame:
         state = now
 
 
-def group_near_duplicates(documents: DataFrame) -> DataFrame:
-    """doc_id, n_shingles, component_id (the smallest id of its group) and kept (whether that is its own)."""
-    sketched = materialize(sketches(documents, SIZE))
+def group_near_duplicates(documents: DataFrame, words: int = SIZE, similarity: int = SIMILARITY) -> DataFrame:
+    """doc_id, n_shingles, component_id (the smallest id of its group) and kept (whether that is its own).
+
+    Shingles have ``words`` words; ``similarity`` is in per cent, over 50.
+    """
+    if not 50 < similarity <= 100:
+        raise ValueError(f"similarity must be over 50 and at most 100 per cent, not {similarity}")
+    sketched = materialize(sketches(documents, words))
     sets = sketched.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
     sets = sets.agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("minwise").alias("minwise"))
 
-    rows = sets.select("id", "n_shingles", "minwise", F.explode(F.array(*(F.lit(t).cast("long") for t in range(TREES)))).alias("node"))
+    rows = sets.select("id", "n_shingles", "minwise", F.explode(F.array(*(F.lit(t).cast("long") for t in range(trees(similarity))))).alias("node"))
     small = None
     for depth in range(1, DEPTH + 1):
         rows = _branch(rows)
@@ -175,14 +189,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         rows = rows.filter(F.col("n") > SMALL).drop("n", "pivot")
         if rows.isEmpty():
             break
-    clusters = connect(_connected(small, "node", _alike))
+    clusters = connect(_connected(small, "node", partial(_alike, similarity=similarity)))
 
     members = clusters.select(F.col("a").alias("id"), F.col("b").alias("pivot"))
     members = members.union(clusters.select("b", "b").distinct())
     members = members.join(members.groupBy("pivot").agg(F.count("*").alias("n")), "pivot")
     texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     near = materialize(texts.join(members, "id").withColumn("cluster", F.col("pivot")))
-    links = connect(_connected(near, "cluster", _similar)).select(F.col("a").alias("least"), F.col("b").alias("component"))
+    links = connect(_connected(near, "cluster", partial(_similar, words=words, similarity=similarity))).select(F.col("a").alias("least"), F.col("b").alias("component"))
 
     ids = sketched.filter("n_shingles > 0").groupBy("set_a", "set_b").agg(F.min("doc_id").alias("least")).join(links, "least", "left")
     ids = ids.select("set_a", "set_b", F.coalesce("component", "least").alias("component"))

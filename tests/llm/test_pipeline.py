@@ -24,12 +24,20 @@ def test_what_the_stages_decide(spark, docs):
 
     single = corpus_pipeline.one_of_each(spark, docs, "").filter("doc_id is not null")
     assert single.filter("doc_id = 5").count() == 2  # two different texts, one of them repeated
-    assert group_near_duplicates(single.filter("doc_id != 5")).filter("not kept").count() == 0
+    assert group_near_duplicates(single.filter("doc_id != 5"), 5, 80).filter("not kept").count() == 0
 
     mixed = corpus_pipeline.mixed(spark, docs, "")
     assert mixed.exceptAll(docs.union(docs)).count() == 0  # nothing new, nothing over twice
 
 
+def test_copies_with_an_added_passage_go(spark, docs):
+    words = [f"w{i}" for i in range(1220)]
+    rows = [(1, " ".join(words[:1000])), (2, " ".join(words))]  # 82 % alike
+    pair = spark.createDataFrame([(i, text, "en", "s1", "") for i, text in rows], docs.schema)
+    assert [r.doc_id for r in corpus_pipeline.one_of_each(spark, pair, "").collect()] == [1]
+    assert group_near_duplicates(pair).filter("kept").count() == 2
+
+
 def test_run(spark, docs, tmp_path):
     docs.drop("grp").withColumn("n_chars", F.length("text").cast("long")).write.parquet(str(tmp_path / "documents.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path))
