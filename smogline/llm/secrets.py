@@ -2,7 +2,8 @@
 
 The tagger is a linear-chain conditional random field. It tags tokens as the
 beginning, inside or outside of a secret from their shape, how usual their
-letters are in the corpus and the words around them, and is decoded by Viterbi.
+letters are in the corpus, the words around them and what kind of text they
+stand in, and is decoded by Viterbi.
 Secrets hold no white space, so every run of ``LEAST`` or more other characters
 is a chain of its own, whatever it is made of. What a run's own text adds to the
 scores is worked out once per task and used again where the run comes back.
@@ -40,6 +41,8 @@ HEX = re.compile(r"[0-9a-f]{32,}")
 LEAST = 8
 RUN = re.compile(r"\S+")
 TOKEN = re.compile(r"[A-Za-z0-9]+|[^\sA-Za-z0-9]")
+SETTING = re.compile(r"^[ \t]*[\w.\"'-]+[ \t]*[:=]", re.M)
+DIGITS = re.compile(r"^[^\n0-9]*[0-9]", re.M)
 TRAIN_ROWS = 4_000
 INVENTED, ORDINARY = 4_000, 8_000  # examples to learn from, about
 BUCKETS = 1 << 14
@@ -78,6 +81,14 @@ def _near(name: str) -> list[list[int]]:
     return [_buckets([f"{k} {name}", f"{'near' if k < 3 else 'next'} {name}"]) for k in range(4)]
 
 
+def _file(text: str) -> list[int]:
+    """Features of a whole text: how much of it is code, settings and lines with digits."""
+    lines = text.count("\n") + 1
+    code = sum(map(text.count, "{}();=<>")) / max(1, len(text))
+    settings, digits = len(SETTING.findall(text)) / lines, len(DIGITS.findall(text)) / lines
+    return _buckets([f"code {min(int(100 * code), 8)}", f"settings {int(4 * settings)}", f"lines with digits {int(4 * digits)}"])
+
+
 def _kinds(text: str) -> str:
     if text.isalpha():
         return "l" if text.islower() else "u" if text.isupper() else "lu"
@@ -220,13 +231,13 @@ def invent(rng: random.Random, words: list[str], told: bool) -> str:
     return joined if len(joined) >= LEAST else joined + "".join(rng.choices(string.ascii_letters, k=LEAST))
 
 
-def _example(tagger: Tagger, words: list[str], at: int, secrets: list[tuple[int, int]], weight: float = 1.0, hide: bool = False) -> list[tuple]:
+def _example(tagger: Tagger, file: list[int], words: list[str], at: int, secrets: list[tuple[int, int]], weight: float = 1.0, hide: bool = False) -> list[tuple]:
     """The chain of the run ``words[at]``, in which the given spans are secret, unless it is too long to learn from."""
     around = [words[at - k] if at >= k else "" for k in (1, 2, 3)] + [words[at + 1] if at + 1 < len(words) else ""]
     names = ["" if hide and len(w) > 1 else _name(w) for w in around]
     for name in names:
         tagger.names.setdefault(name, len(tagger.names))
-    near = tuple(x for k, name in enumerate(names) for x in _near(name)[k])
+    near = (*file, *(x for k, name in enumerate(names) for x in _near(name)[k]))
     tags = []
     for m in TOKEN.finditer(words[at]):
         inside = any(a <= m.start() and m.end() <= b for a, b in secrets)
@@ -249,25 +260,25 @@ def learn_secrets(documents: DataFrame) -> Tagger:
         known = [(m.start(2), m.end(2)) for m in ASSIGN.finditer(text) if len(m[2]) >= 8]
         known += [(a, b) for a, kind, b in patterns(text) if kind]
         places = [m.span() for m in RUN.finditer(text)] if known else []
-        words, secret = text.split(), set()
+        words, secret, file = text.split(), set(), _file(text)
         for a, b in known:
             at = bisect_right(places, (a, len(text))) - 1
             secret.add(at)
             for hide in (False, True):
-                chains += _example(tagger, words, at, [(a - places[at][0], b - places[at][0])], hide=hide)
+                chains += _example(tagger, file, words, at, [(a - places[at][0], b - places[at][0])], hide=hide)
         secret.update(i + k for i, w in enumerate(words) if _name(w) in TELLING for k in (1, 2, 3))  # may be, unknown to the patterns
         plain = [i for i, w in enumerate(words) if len(w) >= LEAST and i not in secret]
         for i in plain:
             if rng.random() < share:
-                chains += _example(tagger, words, i, [], 1 / share)
+                chains += _example(tagger, file, words, i, [], 1 / share, hide=rng.random() < 0.5)
         for _ in range(each if words else 0):
             i, told = rng.randrange(len(words)), rng.random() < 0.7
             before = words[max(0, i - 3) : i] + ([w for w in (rng.choice(list(TELLING)), rng.choice(JOINTS)) if w] if told else [])
             left, right = rng.choice([("", ""), ("", ""), ("", "."), ("", ","), ('"', '"'), ("'", "'"), ("(", ")")])
             value = invent(rng, words, told)
-            chains += _example(tagger, [*before, left + value + right, *words[i : i + 1]], len(before), [(len(left), len(left + value))])
+            chains += _example(tagger, file, [*before, left + value + right, *words[i : i + 1]], len(before), [(len(left), len(left + value))])
             if told and plain:  # not every word after a telling one is secret
-                chains += _example(tagger, [*before, words[rng.choice(plain)], *words[i : i + 1]], len(before), [])
+                chains += _example(tagger, file, [*before, words[rng.choice(plain)], *words[i : i + 1]], len(before), [])
     return tagger.fit(chains)
 
 
@@ -285,6 +296,8 @@ def tagged(tagger: Tagger, texts: list[str | None]) -> list[list[tuple[int, int]
         return found
     at = at[np.argsort(-tagger.count[ids[at]], kind="stable")]
     around = sum(tagger.near[tagger.name[ids[at + step]], k] for k, step in enumerate((-1, -2, -3, 1)))
+    files = tagger.weights[np.array([_file(text or "") for text in texts])].sum(axis=1)
+    around += files[np.searchsorted(starts, at, "right") - 1]
     tags = tagger.decode(tagger.first[ids[at]], tagger.count[ids[at]], around)
     secret = np.zeros(len(at), bool)
     for now in tags:

@@ -16,7 +16,7 @@ from smogline.llm.language import identify_languages
 from smogline.llm.line_rules import clean_lines
 from smogline.llm.merkle import compare_with_edits
 from smogline.llm.mixing import mix, route, source_targets
-from smogline.llm.secrets import find_secrets, learn_secrets, redact_secrets
+from smogline.llm.secrets import Tagger, _example, _file, find_secrets, learn_secrets, redact_secrets, tagged
 from smogline.llm.toxicity import learn_toxicity, score_toxicity
 
 
@@ -98,6 +98,16 @@ def test_secrets_of_letters_or_with_symbols(spark, docs):
     assert found[1010] == []
 
 
+def test_the_whole_text_counts_for_each_run():
+    # made up for the test: settings hold secrets here, prose of the same words doesn't
+    tagger, run = Tagger(), "qXvTbLmWzKpR"
+    filler = "\n\n" + "and so on " * 9  # the run is far from what differs
+    settings, prose = "\n".join(["name = value"] * 20) + filler, " ".join(["name value"] * 20) + filler
+    chains = [c for text, secret in ((settings, [(0, len(run))]), (prose, [])) for c in _example(tagger, _file(text), ["", run], 1, secret)]
+    tagger.fit(chains * 20)
+    assert [len(x) for x in tagged(tagger, [settings + run, prose + run])] == [1, 0]
+
+
 def test_languages(docs, none):
     rows = identify_languages(docs).join(docs.dropDuplicates(["doc_id"]), "doc_id").filter("doc_id < 60 and held_out")
     assert rows.filter("lang = lang_pred").count() >= 0.9 * rows.count() > 0
