@@ -32,12 +32,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Keep the first document of each group of near copies, and all without an id.
+    """Keep the first document of each group of near copies, one with an id if there is any.
 
     Different texts that share an id stay or go together; of equal ones, one stays.
     """
-    kept = group_near_duplicates(docs, NEAR_WORDS, NEAR_SIMILARITY).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns).union(docs.filter("doc_id is null"))
+    made = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)  # above usual ids, which come first
+    key = F.coalesce(F.col("doc_id").cast("long"), made)
+    groups = group_near_duplicates(docs.select(key.alias("doc_id"), "text"), NEAR_WORDS, NEAR_SIMILARITY)
+    kept = groups.filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    return docs.join(kept, key == kept["kept_id"], "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -38,6 +38,14 @@ def test_copies_with_an_added_passage_go(spark, docs):
     assert group_near_duplicates(pair).filter("kept").count() == 2
 
 
+def test_copies_without_an_id_go(spark, docs):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words), " ".join(words), " ".join([*words, "more"]), "quite another text"]
+    rows = spark.createDataFrame([(None, text, "en", "s1", "") for text in texts], docs.schema)
+    got = [r.text for r in corpus_pipeline.one_of_each(spark, rows, "").collect()]
+    assert len(got) == 2 and texts[3] in got
+
+
 def test_run(spark, docs, tmp_path):
     docs.drop("grp").withColumn("n_chars", F.length("text").cast("long")).write.parquet(str(tmp_path / "documents.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path))
