@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogline.llm.anchor_dedup import remove_repeated_passages
+from smogline.llm.divergence import compare_sources
 from smogline.llm.encoding import encode_documents
 from smogline.llm.language import identify_languages
 from smogline.llm.line_rules import clean_lines
 from smogline.llm.merkle import compare_with_edits
 from smogline.llm.mixing import mix
 from smogline.llm.near_dedup import group_near_duplicates
+from smogline.llm.search import search
 from smogline.llm.secrets import find_secrets
 from smogline.llm.suffix_dedup import remove_repeated_strings
 from smogline.llm.toxicity import learn_toxicity, score_toxicity
@@ -75,3 +77,13 @@ def encode(spark: SparkSession, tables: str, vocabulary: str | None = None) -> D
 def languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of each document."""
     return identify_languages(documents(spark, tables)).drop("spans")
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words most typical of each."""
+    return compare_sources(documents(spark, tables))
+
+
+def ranked_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents that match each item of the table ``benchmark`` best."""
+    return search(documents(spark, tables), spark.read.parquet(f"{tables}/benchmark.parquet"))
