@@ -1,20 +1,24 @@
 """Encode and decode documents with a given tokenizer, reusing shared chunks.
 
 Texts are cut where the hash of a word says so, so that equal passages fall
-into equal chunks whatever stands before them. A task encodes each distinct
-chunk once, out of words it encodes once too. At each join, the two words on
-both sides are encoded together; where that differs from the parts, the chunks
-are merged and encoded as one, until all joins agree.
+into equal chunks whatever stands before them. A chunk has the white space before
+its first word. A task encodes each distinct chunk once. Where the tokenizer drops
+white space and splits there, a chunk is put together from its words, which are
+encoded once too; otherwise its text is encoded as a whole.
 
-Null and empty texts have no tokens. The tokenizer's file is read where the
-job starts and sent to the executors; truncation and padding stay off.
+At each join, the two words on both sides are encoded together; where that differs
+from the parts, the chunks are merged and encoded as one, so that all joins agree.
+
+Null and empty texts have no tokens. Texts of any length are encoded whole. Repeated
+rows give equal results, an empty table an empty one. The tokenizer's file is read
+where the job starts and sent to the executors; truncation and padding stay off.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-import struct
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,16 +29,13 @@ from smogline.llm.batches import per_document
 from smogline.llm.hashing import Slices, pieces, text_buffer, words
 
 CUT_BITS = 5  # a chunk has about 2**CUT_BITS words
-MOST_WORDS, MOST_CHUNKS, MOST_JOINS = 700_000, 20_000, 200_000
-
-
-def packed(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+MOST_WORDS, MOST_CHUNKS, MOST_JOINS = 700_000, 50_000, 200_000  # that a task remembers
+#: Texts that show how a tokenizer treats white space: their words give the same pieces apart as together.
+PROBES = ("a b", "it 's a  1 2 . ,\n\tB", " é - x ", "don't ( stop )")
 
 
 class Encoder:
-    """Packed ids of words and chunks. Each store starts anew when it is full."""
+    """Packed ids (little-endian unsigned 32-bit integers) of words and chunks. Each store starts anew when it is full."""
 
     def __init__(self, tokenizer: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already keep all cores busy
@@ -46,46 +47,73 @@ class Encoder:
         self.words: dict[bytes, bytes] = {}
         self.chunks: dict[bytes, bytes] = {}
         self.joins: dict[tuple[bytes, bytes], bool] = {}
+        self.tokens = [self.tokenizer.id_to_token(i) for i in range(self.tokenizer.get_vocab_size())]
+        self.by_words = all(b"".join(self.encode([text.encode()])) == b"".join(self.encode(text.encode().split())) for text in PROBES)
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
 
-    def encode(self, text: bytes) -> bytes:
-        return packed(self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)[0].ids)
+    def decode(self, ids: list[int]) -> str:
+        """As the tokenizer does; without a decoder, that is its tokens with a space between them."""
+        if self.tokenizer.decoder is None:
+            return " ".join(map(self.tokens.__getitem__, ids))
+        return self.tokenizer.decode(ids, skip_special_tokens=False)
 
-    def learn(self, found: list[bytes]) -> None:
+    def learn_words(self, found: list[bytes]) -> None:
         """Make sure that all these words are known."""
-        unseen = [w for w in found if w not in self.words]
+        unseen = list({w for w in found if w not in self.words})
         if len(self.words) + len(unseen) > MOST_WORDS:
-            self.words = {w: self.words[w] for w in found if w in self.words}
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in unseen], add_special_tokens=False)
-        self.words.update(zip(unseen, (packed(x.ids) for x in encoded), strict=True))
-
-    def chunk(self, text: bytes) -> bytes:
-        """Ids of a chunk whose words have been learned."""
-        if (ids := self.chunks.get(text)) is None:
-            ids = b"".join(map(self.words.__getitem__, text.split()))
-            if len(self.chunks) >= MOST_CHUNKS:
-                self.chunks.clear()
-            self.chunks[text] = ids
-        return ids
-
-    def agrees(self, left: bytes, right: bytes) -> bool:
-        """Whether the words around a join give the same ids together as apart."""
-        pair = left.rsplit(None, 1)[-1], right.split(None, 1)[0]
-        if (known := self.joins.get(pair)) is None:
-            if len(self.joins) >= MOST_JOINS:
-                self.joins.clear()
-            known = self.joins[pair] = self.encode(b" ".join(pair)) == self.words[pair[0]] + self.words[pair[1]]
-        return known
-
-    def document(self, chunks: list[bytes]) -> bytes:
-        last, parts = b"", []
-        for chunk in chunks:
-            if last and not self.agrees(last, chunk):
-                last += chunk
-                parts[-1] = self.encode(last)
-            else:
-                last = chunk
-                parts.append(self.chunk(chunk))
-        return b"".join(parts)
+            self.words.clear()
+            unseen = list(set(found))
+        self.words.update(zip(unseen, self.encode(unseen), strict=True))
+
+    def learn_chunks(self, found: set[bytes]) -> None:
+        new = [c for c in found if c not in self.chunks]
+        if len(self.chunks) + len(new) > MOST_CHUNKS:
+            self.chunks.clear()
+            new = list(found)
+        if self.by_words:
+            self.learn_words(b" ".join(new).split())
+            known = self.words.__getitem__
+            self.chunks.update((c, b"".join(map(known, c.split()))) for c in new)
+        else:
+            self.chunks.update(zip(new, self.encode(new), strict=True))
+
+    def learn_joins(self, found: set[tuple[bytes, bytes]]) -> None:
+        """Find out whether the words around each join give the same ids together as apart."""
+        new = [j for j in found if j not in self.joins]
+        if len(self.joins) + len(new) > MOST_JOINS:
+            self.joins.clear()
+            new = list(found)
+        if self.by_words:
+            self.learn_words([w.strip() for pair in new for w in pair])
+            apart = [self.words[a] + self.words[b.strip()] for a, b in new]
+        else:
+            ids = self.encode([w for pair in new for w in pair])
+            apart = [a + b for a, b in zip(ids[::2], ids[1::2], strict=True)]
+        self.joins.update((pair, ids == both) for pair, ids, both in zip(new, apart, self.encode([a + b for a, b in new]), strict=True))
+
+    def documents(self, texts: list[list[bytes]]) -> list[bytes]:
+        """Packed ids of each text, given as its chunks."""
+        around = [[(left.rsplit(None, 1)[-1], first_word(right)) for left, right in zip(chunks, chunks[1:], strict=False)] for chunks in texts]
+        self.learn_joins({pair for pairs in around for pair in pairs})
+        runs = []
+        for chunks, pairs in zip(texts, around, strict=True):
+            run = [chunks[:1]]
+            for chunk, pair in zip(chunks[1:], pairs, strict=True):
+                if self.joins[pair]:
+                    run.append([chunk])
+                else:
+                    run[-1].append(chunk)
+            runs.append(run)
+        self.learn_chunks({part[0] for run in runs for part in run if len(part) == 1})
+        return [b"".join(self.chunks[part[0]] if len(part) == 1 else self.encode([b"".join(part)])[0] for part in run) for run in runs]
+
+
+def first_word(chunk: bytes) -> bytes:
+    """The first word of a chunk with the white space before it."""
+    return chunk[: len(chunk) - len(chunk.lstrip())] + chunk.split(None, 1)[0]
 
 
 @lru_cache(maxsize=1)
@@ -97,23 +125,22 @@ def encode_texts(encoder: Encoder, texts: list[str | None], with_ids: bool) -> d
     data, starts = text_buffer(pa.array(texts, pa.string()))
     out: dict[str, list] = {"ids": [], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
     for i, j in pieces(starts):
-        run, raw = data[starts[i] : starts[j]], data[starts[i] : starts[j]].tobytes()
+        run = data[starts[i] : starts[j]]
+        raw, edge = run.tobytes(), (starts[i : j + 1] - starts[i]).tolist()
         begin, end, first = words(run, starts[i : j + 1] - starts[i])
-        names = Slices(run).names(begin, end)
-        _, new = np.unique(names, return_index=True)
-        encoder.learn([raw[a:b] for a, b in zip(begin[new].tolist(), end[new].tolist(), strict=True)])
-        cut = (names & np.uint64((1 << CUT_BITS) - 1)) == 0
+        cut = (Slices(run).names(begin, end) & np.uint64((1 << CUT_BITS) - 1)) == 0
+        cut[first[:-1][first[:-1] < len(cut)]] = False  # a text's first word ends no chunk
+        chunks = []
         for k in range(j - i):
-            a, b, stop = first[k], first[k + 1], int(starts[i + k + 1] - starts[i])
-            at = begin[a:b][cut[a:b]].tolist()
-            edges = [int(begin[a]), *(x for x in at if x > begin[a]), stop] if b > a else []
-            ids = encoder.document([raw[x:y] for x, y in zip(edges, edges[1:], strict=False)])
-            numbers = np.frombuffer(ids, "<u4").astype(np.int32)
-            decoded = encoder.tokenizer.decode(numbers.tolist(), skip_special_tokens=False)
-            out["ids"].append(numbers if with_ids else None)
+            inner = end[np.flatnonzero(cut[first[k] : first[k + 1]]) + first[k] - 1].tolist()
+            edges = [edge[k], *inner, edge[k + 1]]
+            chunks.append([raw[x:y] for x, y in zip(edges, edges[1:], strict=False)])
+        for ids in encoder.documents(chunks):
+            numbers = array("I", ids)
+            out["ids"].append(np.frombuffer(ids, "<u4").astype(np.int32) if with_ids else None)
             out["n_tokens"].append(len(numbers))
             out["ids_sha256"].append(hashlib.sha256(ids).hexdigest())
-            out["decoded_sha256"].append(hashlib.sha256(decoded.encode()).hexdigest())
+            out["decoded_sha256"].append(hashlib.sha256(encoder.decode(numbers).encode()).hexdigest())
     if not with_ids:
         out.pop("ids")
     return out
