@@ -186,7 +186,7 @@ def compare_sources(documents: DataFrame) -> DataFrame:
             kinds = [pa.string()] * 4 + [pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names=["lang", "source", "part", "item", "value"])
 
-    ordered = vocabulary.repartitionByRange("lang", "counts", "term").sortWithinPartitions("lang", "counts", "term")
+    ordered = vocabulary.sortWithinPartitions("lang", "counts", "term")  # each task has its share of the vocabulary already
     found = ordered.mapInArrow(run, "lang string, source string, part string, item string, value long")
     without = [(lang, a, "pair", b, 0) for lang, known in languages.items() if not known.terms for a in known.sources for b in known.sources if a != b]
     found = found.union(spark.createDataFrame(without, found.schema)).groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value"))

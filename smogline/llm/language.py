@@ -6,9 +6,10 @@ candidate languages; a Viterbi path over the word scores, with a penalty for
 each switch, then gives spans of one language. A document's language is that
 of most of its letters.
 
-The model learns from at most ``TRAIN_ROWS`` labelled documents a language,
-drawn by a hash. Documents without a letter, without words or without text are
-``und`` with score 0; so is everything if there are no labelled rows.
+The model learns from about ``TRAIN_ROWS`` labelled documents a language, drawn by a
+hash and none of them over ``TRAIN_CHARS`` characters. Documents without a letter, without words or without text are
+``und`` with score 0; so is everything if there are no labelled rows. Texts of any length are labelled whole. Repeated rows give
+equal results, an empty table an empty one.
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.llm.batches import held_out, per_document
 from smogline.llm.hashing import LOWER, pieces, words
 
-TRAIN_ROWS = 1_000
+TRAIN_ROWS, TRAIN_CHARS = 1_000, 100_000
+MOST_CELLS = 4_000_000  # bytes times languages that are scored at once
 TABLE = 1 << 16
 SWITCH = 12.0
 UNKNOWN = "und"
@@ -55,19 +58,26 @@ def _bytes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_languages(documents: DataFrame) -> Model:
-    """Fit a model on labelled documents that aren't held out."""
-    rows = documents.filter(~held_out() & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text", "doc_id")
-    known = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
-    languages = sorted(known)
-    counts, scripts = np.full((TABLE, len(languages)), 0.5), np.zeros(len(languages), np.uint8)
-    for k, lang in enumerate(languages):
-        share = min(1.0, TRAIN_ROWS / known[lang])
-        drawn = rows.filter((F.col("lang") == lang) & (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= share * (1 << 20)))
-        data, _ = _bytes([r.text + "\n" for r in drawn.select("text").limit(2 * TRAIN_ROWS).collect()])
-        counts[:, k] += np.bincount(_buckets(data), minlength=TABLE)
-        seen = np.bincount(SCRIPT[data], minlength=256)
-        scripts[k] = sum(1 << b for b in range(8) if seen[1 << b] > 0.01 * max(1, seen[1:].sum()))
-    return Model(languages, scripts, np.log(counts / counts.sum(axis=0)).astype(np.float32))
+    """Fit a model on labelled documents that aren't held out. One task counts for each language."""
+    rows = documents.select(F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"), "doc_id")
+    rows = rows.filter(~held_out() & F.col("lang").isNotNull() & (F.length("text") <= TRAIN_CHARS))
+    share = F.broadcast(rows.groupBy("lang").agg((F.lit(TRAIN_ROWS << 20) / F.count("*")).alias("share")))
+    drawn = rows.join(share, "lang").filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= F.col("share")).select("lang", "text")
+
+    def count(table: pa.Table) -> pa.Table:
+        counts, seen = np.zeros(TABLE, np.int64), np.zeros(256, np.int64)
+        for text in table["text"]:
+            data, _ = _bytes([text.as_py() + "\n"])
+            counts += np.bincount(_buckets(data), minlength=TABLE)
+            seen += np.bincount(SCRIPT[data], minlength=256)
+        scripts = sum(1 << b for b in range(8) if seen[1 << b] > 0.01 * max(1, seen[1:].sum()))
+        return pa.table({"lang": table["lang"][:1], "scripts": pa.array([scripts], pa.int32()), "counts": pa.array([counts.astype(np.int32).tobytes()], pa.binary())})
+
+    found = sorted(drawn.groupBy("lang").applyInArrow(count, "lang string, scripts int, counts binary").collect())
+    counts = np.full((TABLE, len(found)), 0.5)
+    for k, row in enumerate(found):
+        counts[:, k] += np.frombuffer(row.counts, np.int32)
+    return Model([r.lang for r in found], np.array([r.scripts for r in found], np.uint8), np.log(counts / counts.sum(axis=0)).astype(np.float32))
 
 
 def word_scores(model: Model, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -89,8 +99,8 @@ def best_path(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
     order = np.argsort(-lengths, kind="stable")
     start, longest = first[:-1][order], int(lengths.max(initial=0))
     active = np.searchsorted(-lengths[order], -np.arange(longest), "left")
-    back = np.zeros(scores.shape, np.int8)
-    same = np.arange(scores.shape[1], dtype=np.int8)
+    back = np.zeros(scores.shape, np.int16)
+    same = np.arange(scores.shape[1], dtype=np.int16)
     best = np.zeros((len(order), scores.shape[1]), np.float32)
     for t in range(longest):
         n = active[t]
@@ -102,7 +112,7 @@ def best_path(scores: np.ndarray, first: np.ndarray) -> np.ndarray:
             now = np.maximum(now, switched[:, None])
         best[:n] = now + scores[at]
     label = best.argmax(axis=1)
-    out = np.zeros(len(scores), np.int8)
+    out = np.zeros(len(scores), np.int16)
     for t in range(longest - 1, -1, -1):
         n = active[t]
         at = start[:n] + t
@@ -118,28 +128,38 @@ def spans(labels: np.ndarray) -> list[tuple[int, int, int]]:
     return [(a, b, int(labels[a])) for a, b in zip(edges, edges[1:], strict=False)]
 
 
+def scores_of(model: Model, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Scores of all words, worked out for some of them at a time."""
+    out, step, i = [], max(1, MOST_CELLS // len(model.languages)), 0
+    while i < len(begin):
+        j = max(i + 1, int(np.searchsorted(end, begin[i] + step, "right")))
+        low, high = begin[i], end[j - 1]
+        out.append(word_scores(model, data[low:high], begin[i:j] - low, end[i:j] - low))
+        i = j
+    return np.concatenate(out)
+
+
 def label_texts(model: Model, texts: list[str | None]) -> dict[str, list]:
     """lang_pred, score and spans (as first word, number of words, language) of each text."""
     data, starts = _bytes(texts)
     out: dict[str, list] = {"lang_pred": [UNKNOWN] * len(texts), "score": [0.0] * len(texts), "spans": [[] for _ in texts]}
-    begin, end, first = words(data, starts)
-    if not model.languages or not len(begin):
-        return out
-    scores = np.concatenate([word_scores(model, data[starts[i] : starts[j]], begin[first[i] : first[j]] - starts[i], end[first[i] : first[j]] - starts[i]) for i, j in pieces(starts) if first[j] > first[i]])
-    labels = best_path(scores, first)
-    size = (end - begin).astype(np.float64)
-    letters = np.concatenate(([0], np.cumsum((SCRIPT[data] & 1) > 0)))[starts]
-    for k, text in enumerate(texts):
-        a, b = first[k], first[k + 1]
-        if a == b or (letters[k] == letters[k + 1] and not any(map(str.isalpha, text))):
+    letters = np.concatenate(([0], np.cumsum((LOWER[data] >= 0x61) & (LOWER[data] <= 0x7A))))[starts]
+    for i, j in pieces(starts, max(1, MOST_CELLS // max(1, len(model.languages)))):
+        begin, end, first = words(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i])
+        if not model.languages or not len(begin):
             continue
-        share = np.bincount(labels[a:b], size[a:b], len(model.languages)) / size[a:b].sum()
-        best = int(share.argmax())
-        rest = np.delete(scores[a:b].sum(axis=0, dtype=np.float64), best)
-        margin = scores[a:b, best].sum(dtype=np.float64) - rest.max(initial=-50.0) if share[best] == 1 else 50.0
-        out["lang_pred"][k] = model.languages[best]
-        out["score"][k] = float(share[best] / (1 + np.exp(-np.clip(margin / 4, -50, 50))))
-        out["spans"][k] = [{"first": x, "words": y - x, "lang": model.languages[z]} for x, y, z in spans(labels[a:b])]
+        scores = scores_of(model, data[starts[i] : starts[j]], begin, end)
+        labels, size = best_path(scores, first), (end - begin).astype(np.float64)
+        for k, (a, b) in enumerate(zip(first, first[1:], strict=False), i):
+            if a == b or (letters[k] == letters[k + 1] and not any(map(str.isalpha, texts[k]))):
+                continue
+            share = np.bincount(labels[a:b], size[a:b], len(model.languages)) / size[a:b].sum()
+            best = int(share.argmax())
+            rest = np.delete(scores[a:b].sum(axis=0, dtype=np.float64), best)
+            margin = scores[a:b, best].sum(dtype=np.float64) - rest.max(initial=-50.0) if share[best] == 1 else 50.0
+            out["lang_pred"][k] = model.languages[best]
+            out["score"][k] = float(share[best] / (1 + np.exp(-np.clip(margin / 4, -50, 50))))
+            out["spans"][k] = [{"first": x, "words": y - x, "lang": model.languages[z]} for x, y, z in spans(labels[a:b])]
     return out
 
 

@@ -4,7 +4,8 @@ Each line is judged on its own: lines that look like navigation, symbols or
 shouting, and boilerplate phrases, are removed. What is left decides about the
 document. Everything is a column expression, so it runs inside the scan.
 
-A null text has no words and fails. An empty table gives an empty result.
+A null text has no words and fails. Lines and texts of any length are judged whole.
+Repeated rows give equal results, an empty table an empty one.
 """
 
 from __future__ import annotations
@@ -21,8 +22,8 @@ MIN_WORDS = 50
 MAX_REPEATED = 50  # per cent of the words
 MAX_LOST = 0.3  # share of the characters
 
-#: A line is navigation when it has this many separated items, at most three words each.
-NAVIGATION = r"^(?:[^|»>•]{1,60}[|»>•]){3,}"
+#: A line is navigation when it begins with three separated items of at most 60 characters.
+NAVIGATION = r"^(?:[^|»>•]{1,60}[|»>•]){3}"
 #: Punctuation: runs of symbols or exclamation marks after the words.
 NOISE = r"(?:[#*$%&<>]{2,}|!{2,})"
 BOILERPLATE = (

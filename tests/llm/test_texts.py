@@ -11,11 +11,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from smogline.llm.encoding import encode_documents
+from smogline.llm.encoding import Encoder, encode_documents, encode_texts
 from smogline.llm.language import identify_languages
 from smogline.llm.line_rules import clean_lines
 from smogline.llm.merkle import compare_with_edits
 from smogline.llm.mixing import mix, route, source_targets
+from smogline.llm.near_dedup import group_near_duplicates
 from smogline.llm.secrets import Tagger, _example, _file, find_secrets, learn_secrets, redact_secrets, tagged
 from smogline.llm.toxicity import learn_toxicity, score_toxicity
 
@@ -72,6 +73,24 @@ def test_encoding_round_trip(docs, none):
     assert encode_documents(none, path).count() == 0
 
 
+def test_a_tokenizer_whose_tokens_hold_spaces():
+    tokenizers = pytest.importorskip("tokenizers")
+    signs = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
+    merges = [("Ġ", "a"), ("a", "b"), ("Ġa", "b"), ("Ġ", "Ġ"), ("b", "Ġ")]
+    vocabulary = {t: i for i, t in enumerate(signs + [a + b for a, b in merges])}
+    rng = random.Random(3)
+    texts = ["".join(rng.choices(["ab", "a", "b", " ", "  ", "\n", "é", "c's", "\u00a0"], k=rng.randint(0, 900))) for _ in range(60)] + ["", " \n ", None]
+    for words_apart in (True, False):  # with False, tokens may also span the space between two words
+        plain = tokenizers.Tokenizer(tokenizers.models.BPE(vocabulary, merges))
+        plain.pre_tokenizer = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=words_apart)
+        plain.decoder = tokenizers.decoders.ByteLevel()
+        encoder = Encoder(plain.to_str())
+        got = encode_texts(encoder, texts, with_ids=True)
+        assert not encoder.by_words
+        assert [x.tolist() for x in got["ids"]] == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert got["decoded_sha256"] == [hashlib.sha256((t or "").encode()).hexdigest() for t in texts]
+
+
 def test_secrets(docs, none):
     rows = {r.doc_id: r for r in find_secrets(docs).collect()}
     assert (rows[87].n_assign, rows[87].n_access, rows[87].n_hex) == (1, 1, 1)
@@ -116,6 +135,33 @@ def test_languages(docs, none):
     assert identify_languages(none).count() == 0
 
 
+def test_signs_are_no_letters_and_many_languages_work(spark):
+    alphabet = [chr(0x61 + i) for i in range(26)]
+    rows = []
+    for k in range(300):  # made-up languages, each with letter pairs of its own
+        pair, rng = alphabet[k % 26] + alphabet[k // 26], random.Random(k)
+        rows += [(4 * k + i, " ".join(pair * rng.randint(1, 3) for _ in range(30)), f"l{k:03}") for i in range(4)]
+    odd = ["3 × 4 = 12", "10 ÷ 5", "° § ±", "123 !?", "", None]
+    table = spark.createDataFrame(rows + [(5000 + i, t, None) for i, t in enumerate(odd)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.lang_pred for r in identify_languages(table.repartition(3)).collect()}
+    assert [got[5000 + i] for i in range(len(odd))] == ["und"] * len(odd)
+    assert sum(got[i] == lang for i, _, lang in rows) > 0.9 * len(rows)
+
+
+def test_very_long_lines_and_texts(spark):
+    # made up: a table row of 100,000 cells, and a text of 5 MB
+    rng = random.Random(9)
+    line = "|".join(f"cell {i}" for i in range(100_000))
+    long = " ".join("".join(rng.choices("aeinorstäé", k=rng.randint(2, 9))) for _ in range(800_000)) + " password=abc12345def"
+    table = spark.createDataFrame([(1, line, "en", "a"), (2, long, "en", "a"), (3, "short text", "en", "b")], "doc_id long, text string, lang string, source string")
+    assert len(long) > 5_000_000
+    assert {r.doc_id: r.kept for r in clean_lines(table).collect()}[1] is False
+    assert {r.doc_id: r.spans for r in find_secrets(table).collect()}[2].endswith(f"assign:{len(long) - 20}:{len(long)}")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(table).collect()}[2] == "en"
+    assert {r.doc_id: r.n_chars for r in compare_with_edits(table).collect()}[2] == len(long)
+    assert mix(table, F.array("source")).count() == group_near_duplicates(table).filter("kept").count() == 3
+
+
 def test_toxicity(spark, docs, none):
     rows = [(i, f"you are a {'worthless idiot and a moron' if i % 4 == 0 else 'kind friend and a neighbour'} number {i}") for i in range(400)]
     texts = spark.createDataFrame(rows, "doc_id long, text string")
