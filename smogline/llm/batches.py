@@ -15,6 +15,11 @@ from smogline.llm.hashing import pieces, text_buffer
 BATCH_BYTES = 2_000_000
 
 
+def free_memory() -> None:
+    """Give back what Arrow keeps for later, so that an idle Python worker leaves its room to others."""
+    pa.default_memory_pool().release_unused()
+
+
 def held_out() -> Column:
     """The quarter of all documents that no model may learn from."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
@@ -44,5 +49,6 @@ def per_document(documents: DataFrame, schema: str, work: Callable[[list[str]],
                 found = work(texts.slice(i, j - i).to_pylist())
                 columns = [pa.array(found[k.name], k.type) if k.name in found else batch.column(k.name).slice(i, j - i) for k in kinds]
                 yield pa.RecordBatch.from_arrays(columns, names=kinds.names)
+        free_memory()
 
     return rows.mapInArrow(run, result)

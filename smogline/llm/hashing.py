@@ -20,17 +20,22 @@ SPACES[[0x20, *range(0x09, 0x0E)]] = True
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
+MOST_POWERS = 1 << 22  # that are kept for later; a longer text gets its own
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and BASE**-i for i < n at least."""
-    if len(_powers[0]) < n:
-        for k, base in enumerate((BASE, pow(BASE, -1, 2**64))):
-            steps = np.full(max(n, 1 << 20), base, np.uint64)
-            steps[0] = 1
-            _powers[k] = np.cumprod(steps)
-    return _powers[0], _powers[1]
+    if len(_powers[0]) >= n:
+        return _powers[0], _powers[1]
+    found = []
+    for base in (BASE, pow(BASE, -1, 2**64)):
+        steps = np.full(max(n, 1 << 20), base, np.uint64)
+        steps[0] = 1
+        found.append(np.cumprod(steps))
+    if n <= MOST_POWERS:
+        _powers[:] = found
+    return found[0], found[1]
 
 
 def mix(x: np.ndarray) -> np.ndarray:

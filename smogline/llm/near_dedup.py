@@ -24,7 +24,7 @@ stand for others, and form groups of their own without an id.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -33,14 +33,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.checkpoints import materialize
-from smogline.llm.hashing import text_buffer
+from smogline.llm.batches import free_memory
+from smogline.llm.hashing import pieces, text_buffer
 from smogline.llm.shingles import VALUES, shingles, sketches
 
 SIZE = 3  # words of a shingle, unless given
 SIMILARITY = 85  # per cent, unless given
 BRANCHES, DEPTH, MISSED = 2, 8, 4e-5
-SMALL = 2_000
-BATCH = 1_000  # rows that a task compares in one call, about
+SMALL = 2_000  # sets that a task compares with one another
+BYTES = 4_000  # of a text whose full set takes as much room as a sketch, about
 LINKS = "a long, b long"
 
 
@@ -57,27 +58,39 @@ def stars(ids: np.ndarray, linked: Callable[[int], np.ndarray]) -> list[tuple[in
 
 
 def _by_group(rows: DataFrame, compare: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
-    """Run ``compare`` on the rows of each value of ``grp``, several groups to a call."""
-    batches = max(1, rows.count() // BATCH)
-
-    def run(table: pa.Table) -> pa.Table:
-        table = table.sort_by("grp").combine_chunks()
-        grp = table["grp"].to_numpy()
-        edges = [0, *(np.flatnonzero(np.diff(grp)) + 1).tolist(), len(grp)]
-        found = [link for i, j in zip(edges, edges[1:], strict=False) if j - i > 1 for link in compare(table.slice(i, j - i))]
-        return pa.table({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
-
-    return rows.withColumn("batch", F.pmod("grp", F.lit(batches))).groupBy("batch").applyInArrow(run, LINKS)
+    """Run ``compare`` on the rows of each value of ``grp``; a task holds one group at a time."""
+
+    def groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held, last = [], None
+        for batch in batches:
+            grp = batch.column("grp").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(grp)) + 1).tolist(), len(grp)]
+            for i, j in zip(edges, edges[1:], strict=False):
+                if held and grp[i] != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(i, j - i))
+                last = grp[i]
+        if held:
+            yield pa.Table.from_batches(held)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in groups(batches):
+            if len(table) > 1 and (found := compare(table)):
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], names=["a", "b"])
+        free_memory()
+
+    return rows.repartition("grp").sortWithinPartitions("grp").mapInArrow(run, LINKS)
 
 
 def _connected(rows: DataFrame, key: str, compare: Callable[[pa.Table], list[tuple[int, int]]]) -> DataFrame:
     """Links (a, b) that connect what ``compare`` finds alike among the rows of each ``key``.
 
-    ``n`` is the number of a key's rows and ``pivot`` its smallest id. A key
-    with many rows is cut into blocks, each of which also gets the pivot. Rows
-    connected with the pivot need no further comparison among themselves; only
-    the others meet all blocks. A group of near copies thus costs as much as it
-    has rows.
+    ``load`` says how much of a task's room a row takes, ``n`` is that of all rows of
+    the key and ``pivot`` their smallest id. A key above ``SMALL`` is cut into
+    blocks, each of which also gets the pivot. Rows connected with the pivot need no
+    further comparison among themselves; only the others meet all blocks. A group of
+    near copies thus costs as much as it has rows.
     """
     block = F.xxhash64("id")
 
@@ -91,7 +104,7 @@ def _connected(rows: DataFrame, key: str, compare: Callable[[pa.Table], list[tup
     settled = links.select(F.col("a").alias("id"), F.col("b").alias("pivot"), F.lit(True).alias("settled")).distinct()
     many = rows.filter(F.col("n") > SMALL).join(settled, ["id", "pivot"], "left")
     many = many.withColumn("open", F.col("settled").isNull() & (F.col("id") != F.col("pivot"))).drop("settled")
-    left = materialize(many.groupBy(key).agg(F.count_if("open").alias("n_open")).filter("n_open > 0"))
+    left = materialize(many.filter("open").groupBy(key).agg(F.sum("load").alias("n_open")))
     if left.isEmpty():
         return links
     mine, other = F.pmod(block, blocks("n_open")).cast("int"), F.pmod(block, blocks("n")).cast("int")
@@ -133,7 +146,9 @@ def _alike(table: pa.Table, similarity: int) -> list[tuple[int, int]]:
 
 def _similar(table: pa.Table, words: int, similarity: int) -> list[tuple[int, int]]:
     """Connect the documents of a cluster whose full sets are similar enough."""
-    names, first = shingles(*text_buffer(table["text"]), words)
+    data, starts = text_buffer(table["text"])
+    parts = [shingles(data[starts[i] : starts[j]], starts[i : j + 1] - starts[i], words) for i, j in pieces(starts)]
+    names, first = np.concatenate([n for n, _ in parts]), np.cumsum([0, *(x for _, f in parts for x in np.diff(f))])
     values, place = np.unique(names, return_inverse=True)
     size, mine = np.diff(first), np.zeros(len(values), bool)
 
@@ -189,12 +204,13 @@ def group_near_duplicates(documents: DataFrame, words: int = SIZE, similarity: i
         rows = rows.filter(F.col("n") > SMALL).drop("n", "pivot")
         if rows.isEmpty():
             break
-    clusters = connect(_connected(small, "node", partial(_alike, similarity=similarity)))
+    clusters = connect(_connected(small.withColumn("load", F.lit(1.0)), "node", partial(_alike, similarity=similarity)))
 
     members = clusters.select(F.col("a").alias("id"), F.col("b").alias("pivot"))
     members = members.union(clusters.select("b", "b").distinct())
-    members = members.join(members.groupBy("pivot").agg(F.count("*").alias("n")), "pivot")
-    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    load = F.greatest(F.lit(1.0), F.octet_length("text") / BYTES)
+    texts = documents.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text")).withColumn("load", load)
+    members = members.join(texts.drop("text").join(members, "id").groupBy("pivot").agg(F.sum("load").alias("n")), "pivot")
     near = materialize(texts.join(members, "id").withColumn("cluster", F.col("pivot")))
     links = connect(_connected(near, "cluster", partial(_similar, words=words, similarity=similarity))).select(F.col("a").alias("least"), F.col("b").alias("component"))
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from smogline.llm.batches import free_memory
 from smogline.llm.hashing import LOWER, Slices, mix, pieces, text_buffer, windows, words
 
 VALUES = 64
@@ -69,5 +70,6 @@ def sketches(documents: DataFrame, size: int) -> DataFrame:
             name = name.view(np.int64)
             columns = [batch.column("doc_id"), pa.array(count), pa.array(name[:, 0]), pa.array(name[:, 1]), pa.array([x.tobytes() for x in least], pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_a", "set_b", "minwise"])
+        free_memory()
 
     return rows.mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, minwise binary")
