@@ -4,6 +4,9 @@ Each stage takes all rows that the one before it kept and returns documents of
 the same columns; the last one returns token ids. Between stages, the rows are
 written as Parquet below ``spark.checkpoint.dir`` and read again, so a stage
 that fails can be rerun from the one before it.
+
+Further columns, whatever their names, pass through all stages but the last. Null and
+empty texts go with the first stage. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -55,8 +58,8 @@ def mixed(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     Rows that share an id, or have none, are taken equally often.
     """
     times = mix(docs, F.array("source")).groupBy(F.col("doc_id").alias("id")).agg(F.round(F.max("times")).cast("int").alias("times"))
-    rows = docs.join(times.filter("times > 0"), F.col("doc_id").eqNullSafe(F.col("id")))
-    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), "times")).alias("pass")).drop("pass")
+    rows = docs.select(F.struct(*docs.columns).alias("row")).join(times.filter("times > 0"), F.col("row.doc_id").eqNullSafe(F.col("id")))
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
