@@ -9,16 +9,18 @@ partitioned writes) and take every output path as an argument.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.checkpoints import checkpoint_root
 from smogline.functions.calendar import with_local_calendar
 from smogline.operators.sync import freshness as freshness_op
 from smogline.plans.common import conform, network_readings, pollutants
 from smogline.sources import export as ex
 from smogline.sources import feed as fd
-from smogline.sources import sinks
+from smogline.sources import shared_store, sinks
 from smogline.sources.readings import clean_readings, unpivot_store
 from smogline.sources.tables import STORE_PARAMETERS, load
 
@@ -37,6 +39,7 @@ FRESHNESS = (
     "station bigint, latest_ts timestamp, hours_behind bigint, fresh boolean, backfill_from timestamp, "
     "backfill_to timestamp"
 )
+SHARED_STORE = FEED_ROWS + ", source string"
 WRITE_READINGS = "station_id bigint, zeit timestamp, parameter string, value double, year int"
 
 #: Run time of the default freshness check: the end of the data span plus 30 minutes.
@@ -63,13 +66,7 @@ def _store(spark: SparkSession, base: str, store_dir: str | None = None) -> Data
     stored = load(spark, base, "measurements").select("station", "zeit", *STORE_PARAMETERS)
     if store_dir is None:
         return stored
-    try:
-        appended = spark.read.parquet(store_dir).select("station", "zeit", *STORE_PARAMETERS)
-    except Exception as err:  # an empty store folder has nothing to add
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return stored
-        raise
-    return stored.unionByName(appended)
+    return stored.unionByName(shared_store.current_rows(spark, store_dir).drop("source"))
 
 
 def feed_sync_batch(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
@@ -114,6 +111,15 @@ def onboard_station_history(spark: SparkSession, base: str) -> DataFrame:
     return conform(exported.unionByName(newer), FEED_ROWS)
 
 
+def shared_store_loads(spark: SparkSession, base: str, store_dir: str | None = None) -> DataFrame:
+    """What a shared store holds after the stored table, the exports and the feed were loaded into it."""
+    store_dir = store_dir or f"{checkpoint_root(spark)}/shared-store-{uuid.uuid4().hex}"
+    measurements_load_job(spark, base, store_dir)
+    export_load_job(spark, base, store_dir, f"{store_dir}-rejects/export_lines")
+    feed_load_job(spark, base, store_dir, f"{store_dir}-rejects/feed_pages")
+    return conform(shared_store.current_rows(spark, store_dir), SHARED_STORE)
+
+
 def write_readings(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned long-form readings of the network with their local year."""
     return conform(sinks.with_local_year(network_readings(spark, base)), WRITE_READINGS)
@@ -127,33 +133,46 @@ def write_readings_job(spark: SparkSession, base: str, out_dir: str) -> None:
     sinks.write_by_year(write_readings(spark, base), out_dir)
 
 
+def measurements_load_job(spark: SparkSession, base: str, store_dir: str) -> None:
+    """Load the stored table into a shared store; a rerun adds only what is new."""
+    shared_store.add_rows(load(spark, base, "measurements"), store_dir, shared_store.STORE)
+
+
+def export_load_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
+    """Load the CSV export lines into a shared store, and quarantine those that
+    cannot be loaded. A rerun adds nothing, and the rows of other loads stay."""
+    sinks.write_table(export_rejects(spark, base), quarantine_dir)
+    shared_store.add_rows(export_initial_load(spark, base), store_dir, shared_store.EXPORT)
+
+
+def feed_load_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
+    """Load feed rows later than their station's last hour from the stored table and
+    the exports into a shared store; unparsable pages go to ``quarantine_dir``."""
+    sinks.write_table(feed_page_rejects(spark, base), quarantine_dir)
+    new_rows = fd.newer_than_stored(feed_normalized(spark, base), shared_store.base_rows(spark, store_dir))
+    shared_store.add_rows(new_rows, store_dir, shared_store.FEED)
+
+
 def sync_store_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> DataFrame:
-    """Append feed rows newer than the store to ``store_dir`` (by local year).
+    """Add feed rows newer than the stored table and the store to ``store_dir``.
 
     A rerun after a successful run appends nothing, because the appended rows
     raise every station's high-water mark.  Unparsable pages go to
     ``quarantine_dir``.  Returns the store's rows after the sync.
     """
     sinks.write_table(feed_page_rejects(spark, base), quarantine_dir)
-    new_rows = feed_sync_batch(spark, base, store_dir)
-    sinks.write_by_year(new_rows, store_dir, mode="append", owner="station")
+    shared_store.add_rows(feed_sync_batch(spark, base, store_dir), store_dir, shared_store.FEED)
     return _store(spark, base, store_dir)
 
 
-def export_load_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
-    """Load the CSV export lines into the store by station and local year, and
-    quarantine the lines that cannot be loaded. Reruns replace both; other
-    stations' rows stay."""
-    sinks.write_table(export_rejects(spark, base), quarantine_dir)
-    sinks.write_by_year(export_initial_load(spark, base), store_dir, owner="station")
-
-
 def onboard_job(spark: SparkSession, base: str, store_dir: str, quarantine_dir: str) -> None:
-    """On-board export stations: quarantine bad lines and pages, then write
-    each station's history to the store partitioned by local year."""
-    sinks.write_table(export_rejects(spark, base), f"{quarantine_dir.rstrip('/')}/export_lines")
+    """On-board export stations: quarantine bad lines and pages, then add each
+    station's export and the feed rows after it to the store."""
+    export_load_job(spark, base, store_dir, f"{quarantine_dir.rstrip('/')}/export_lines")
     sinks.write_table(feed_page_rejects(spark, base), f"{quarantine_dir.rstrip('/')}/feed_pages")
-    sinks.write_by_year(onboard_station_history(spark, base), store_dir, owner="station")
+    stations = load(spark, base, "export_lines").select(F.col("station_id").alias("station")).distinct()
+    feed = feed_normalized(spark, base).join(stations, "station", "left_semi")
+    shared_store.add_rows(fd.newer_than_stored(feed, shared_store.base_rows(spark, store_dir)), store_dir, shared_store.FEED)
 
 
 def load_and_sync_job(

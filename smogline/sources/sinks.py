@@ -11,31 +11,21 @@ from pyspark.sql import functions as F
 
 from smogline.functions.calendar import DEFAULT_OFFSET_HOURS, local_date
 
-FILES_PER_YEAR = 8
-
 
 def with_local_year(df: DataFrame, ts: str = "zeit", offset_hours: int = DEFAULT_OFFSET_HOURS) -> DataFrame:
     return df.withColumn("year", F.year(local_date(ts, offset_hours)))
 
 
-def write_by_year(df: DataFrame, path: str, mode: str = "overwrite", owner: str | None = None, ts: str = "zeit") -> None:
-    """Write ``df`` partitioned by local year, below a folder per value of ``owner`` if given.
+def write_by_year(df: DataFrame, path: str, mode: str = "overwrite", ts: str = "zeit") -> None:
+    """Write ``df`` partitioned by local year.
 
-    With ``mode='overwrite'`` only the partitions present in ``df`` are
-    replaced, so rerunning the same write never duplicates rows. Where several
-    loads share a store, ``owner`` names the column that tells them apart: a
-    load then replaces its own rows only. All writes to a store must name the
-    same one. A partition has at most ``FILES_PER_YEAR`` files, however many
-    tasks made the rows.
+    With ``mode='overwrite'`` only the years present in ``df`` are replaced, so
+    rerunning the same write never duplicates rows. The rows are dealt out by year,
+    and a large year is split further, so that files have about the size that
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes`` names, however large a year is.
     """
     out = df if "year" in df.columns else with_local_year(df, ts)
-    if owner:
-        out = out.withColumn(f"of_{owner}", F.col(owner))
-        keys, spread = [f"of_{owner}", "year"], []
-    else:
-        keys, spread = ["year"], [F.pmod(F.xxhash64(F.date_trunc("month", ts)), F.lit(FILES_PER_YEAR))]
-    out = out.repartition(*keys, *spread)
-    out.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
+    out.hint("rebalance", "year").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
 def write_table(df: DataFrame, path: str) -> None:

@@ -12,9 +12,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.checkpoints import materialize
+from smogline.operators.gaps import gap_fillers, store_gaps
 from smogline.operators.sync import freshness_of
 from smogline.plans.common import conform
+from smogline.sources import shared_store
+from smogline.sources.feed import feed_normalized
 from smogline.sources.tables import load
+from smogline.streaming.alerts import ALERTS, LimitAlerts, read_alerts
 from smogline.streaming.ingest import (
     IngestPaths,
     dropped_records,
@@ -32,6 +37,7 @@ DROPPED = (
     "n_stale bigint, n_appended bigint"
 )
 DAILY_MEANS = "station_id bigint, parameter string, date date, mean double, n bigint"
+GAPS = "station bigint, gap_from timestamp, gap_to timestamp, n_hours bigint, n_fillable bigint"
 FRESHNESS_STREAM = "station_id bigint, latest_ts timestamp, hours_behind bigint, fresh boolean"
 
 #: Run time of the default freshness state: the end of the data span plus 30 minutes.
@@ -77,3 +83,26 @@ def feed_freshness_stream(spark: SparkSession, base: str, as_of: dt.datetime = D
         "station_id", F.greatest("store_latest", "feed_latest").alias("latest_ts")
     )
     return conform(freshness_of(latest, as_of, "station_id"), FRESHNESS_STREAM)
+
+
+def limit_alerts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """How much of each daily limit's yearly allowance the stations have used after the whole
+    page stream, and when it was overrun."""
+    paths, stored = IngestPaths.fresh(spark, "limit_alerts_stream"), stored_rows(spark, base)
+    run_ingest(spark, pages_source(base), stored, paths, writer=LimitAlerts(stored, paths, load(spark, base, "pollutants")))
+    return conform(read_alerts(spark, paths), ALERTS)
+
+
+def repair_gaps(stored: DataFrame, feed: DataFrame, store_dir: str) -> DataFrame:
+    """Add the feed rows of all hours that are missing between stored ones to the shared store
+    ``store_dir``; returns the gaps as they were. ``stored`` must not include what this run adds."""
+    gaps = materialize(store_gaps(stored, feed))
+    shared_store.add_rows(gap_fillers(stored, feed), store_dir, shared_store.REPAIR)
+    return gaps
+
+
+def store_gap_repair(spark: SparkSession, base: str) -> DataFrame:
+    """The gaps in each station's stored and streamed hours, which late feed pages then fill."""
+    paths = _ingest(spark, base, "store_gap_repair")
+    stored = stored_rows(spark, base).unionByName(read_store(spark, paths).drop("page_id"))
+    return conform(repair_gaps(stored, feed_normalized(load(spark, base, "feed_pages")), f"{paths.root}/repaired"), GAPS)

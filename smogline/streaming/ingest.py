@@ -197,14 +197,15 @@ def run_ingest(
     paths: IngestPaths,
     max_files_per_trigger: int | None = None,
     max_batches: int | None = None,
+    writer: FeedIngest | None = None,
 ) -> None:
     """Consume every page available under ``source`` and stop.
 
     ``max_batches`` stops the stream early after that many committed batches
     (a controlled stop for restart tests); a later call resumes from the
-    checkpoint.
+    checkpoint. ``writer`` replaces the plain micro-batch function.
     """
-    writer = FeedIngest(stored, paths)
+    writer = writer or FeedIngest(stored, paths)
     query = (
         page_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(writer)
