@@ -24,8 +24,7 @@ recomputed after a lost executor gives the same ranks.
 
 :func:`approx_percentiles` is the one-pass alternative: ``percentile_approx``
 is a mergeable sketch of bounded size per group.  Its answer is one of the
-sample values, so for small groups, where a rank error of one already leaves
-the tolerance band, it falls back to the exact percentile of those groups.
+sample values, never one between two of them.
 """
 
 from __future__ import annotations
