@@ -13,6 +13,8 @@ FILTERS = corpus_pipeline.STAGES[:-1]
 
 @pytest.mark.parametrize("stage", [f for _, f in FILTERS], ids=[name for name, _ in FILTERS])
 def test_stages_keep_the_columns(spark, docs, none, stage):
+    more = {name: F.lit(name) for name in ("id", "times", "pass", "row", "kept_id", "clean", "col")}  # names that the stages use themselves
+    docs, none = docs.withColumns(more), none.withColumns(more)
     got = stage(spark, docs, "")
     assert got.columns == docs.columns and got.count() > 0
     assert stage(spark, none, "").count() == 0
