@@ -4,27 +4,24 @@ Spark's exact ``percentile`` merges each group's value counts in a single
 task.  That is fine for a station-year (bounded by the hours of a year) but
 not for a pool of the whole network, where one parameter can hold a large
 share of all rows.  :func:`exact_distribution` finds the same interpolated
-values with a distributed rank computation:
+values by selection:
 
 1. count rows per (group, value) - the partial aggregate collapses repeats
-   before the shuffle - and store that reduced table once in the checkpoint
-   folder, since every later step reads it;
-2. cut each group's range of ``sign(v) * log1p(|v|)`` into equal-width bins,
-   which follows the value order and spreads the long right tail of
-   concentrations; a hot group is thus spread over many tasks, and each task
-   takes running counts of its bin in value order;
-3. add the counts of the lower bins of the group (a table of one row per
-   group and bin) to get each value's global rank interval;
-4. pick the values at ranks ``floor(p*(n-1))`` and ``ceil(p*(n-1))`` with a
-   broadcast join against the (group, fraction) targets, and interpolate as
-   ``percentile`` does.
-
-Every step is a deterministic function of the stored counts, so a branch
-recomputed after a lost executor gives the same ranks.
-
-:func:`approx_percentiles` is the one-pass alternative: ``percentile_approx``
-is a mergeable sketch of bounded size per group.  Its answer is one of the
-sample values, never one between two of them.
+   before the shuffle;
+2. deal these counts to ranges of (group, value). Spark takes the borders from
+   a sample of them, so ranges hold about equally many distinct values, however
+   densely a group's values lie. The dealt table is stored once in the
+   checkpoint folder with each row's range;
+3. add up each range of a group: the running totals tell which range holds
+   each wanted rank, ``floor(p * (n - 1))`` and the next one;
+4. order the values of those ranges only, pick the values at the wanted ranks,
+   and interpolate as ``percentile`` does.
+
+Every step after the second is a deterministic function of the stored table,
+so a branch recomputed after a lost executor gives the same ranks.
+
+:func:`approx_percentiles` is the one-pass alternative: it interpolates between
+the values of a mergeable sketch of bounded size per group.
 """
 
 from __future__ import annotations
@@ -33,14 +30,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.checkpoints import materialize
+from smogline.sources.catalog import broadcast_counted
 
-#: Value bins per group for the rank computation.
-DEFAULT_BINS = 1024
 
-
-def _spread(v: F.Column) -> F.Column:
-    """A strictly increasing transform that compresses long tails."""
-    return F.signum(v) * F.log1p(F.abs(v))
+def _value_counts(df: DataFrame, keys: list[str], value: str, bins: int | None) -> DataFrame:
+    """How often each group holds each value (``_c``), and the value's range (``_bin``)."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    order = [*keys, value]
+    dealt = counts.repartitionByRange(bins, *order) if bins else counts.repartitionByRange(*order)
+    return materialize(dealt.withColumn("_bin", F.spark_partition_id()))
 
 
 def exact_distribution(
@@ -48,78 +46,64 @@ def exact_distribution(
     keys: list[str],
     value: str,
     fractions: list[tuple[str, float]],
-    bins: int = DEFAULT_BINS,
+    bins: int | None = None,
 ) -> DataFrame:
     """n, mean, min, max and exact percentiles per group.
 
     Percentiles follow ``percentile``: linear interpolation at rank
-    ``p * (n - 1)`` of the sorted non-NULL values.  The per-group tables
-    (one row per group, and per group and fraction) are broadcast; callers key
-    by few groups, such as parameter and year, which bounds them.
+    ``p * (n - 1)`` of the sorted non-NULL values.  ``bins`` is the number of
+    value ranges; by default there are as many as shuffle partitions, fewer
+    for small tables.
     """
-    counts = materialize(
-        df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    )
-    groups = counts.groupBy(*keys).agg(
-        F.sum("_c").alias("n"),
-        (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias("mean"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
+    counts = _value_counts(df, keys, value, bins)
+    ranges = counts.groupBy(*keys, "_bin").agg(
+        F.sum("_c").alias("_n"),
+        F.sum(F.col(value) * F.col("_c")).alias("_total"),
+        F.min(value).alias("_min"),
+        F.max(value).alias("_max"),
     )
-    lo, hi = _spread(F.col("min")), _spread(F.col("max"))
-    width = (hi - lo) / F.lit(bins)
-    bin_of = F.when(
-        width > 0, F.least(F.floor((_spread(F.col(value)) - lo) / width), F.lit(bins - 1))
-    ).otherwise(0)
-    binned = counts.join(F.broadcast(groups.select(*keys, "min", "max")), keys).select(
-        *keys, value, "_c", bin_of.cast("int").alias("_bin")
-    )
-    per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_c").alias("_bc"))
-    lower = Window.partitionBy(*keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bin.select(*keys, "_bin", F.coalesce(F.sum("_bc").over(lower), F.lit(0)).alias("_off"))
-    running = Window.partitionBy(*keys, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranks = (
-        binned.withColumn("_local", F.sum("_c").over(running))
-        .join(offsets, [*keys, "_bin"])
-        .withColumn("_hi", F.col("_off") + F.col("_local"))
-        .withColumn("_lo", F.col("_hi") - F.col("_c") + 1)
-        .select(*keys, value, "_lo", "_hi")
+    groups = ranges.groupBy(*keys).agg(
+        F.sum("_n").alias("n"),
+        (F.sum("_total") / F.sum("_n")).alias("mean"),
+        F.min("_min").alias("min"),
+        F.max("_max").alias("max"),
     )
 
-    wanted = F.array(
-        *[F.struct(F.lit(name).alias("_name"), F.lit(float(p)).alias("_f")) for name, p in fractions]
+    # each percentile is a weighted sum of the values at one or two ranks, counted from 0
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    located = ranges.select(
+        *keys, "_bin", "_n", F.sum("_n").over(group).alias("_all"), (F.sum("_n").over(upto) - F.col("_n")).alias("_before")
     )
-    pos = F.col("_f") * (F.col("n") - 1)
-    targets = groups.select(*keys, "n", F.inline(wanted)).select(
-        *keys, "_name", pos.alias("_pos"), F.floor(pos).alias("_k1"), F.ceil(pos).alias("_k2")
+    picks = []
+    for name, p in fractions:
+        at = F.lit(float(p)) * (F.col("_all") - 1)
+        low = F.floor(at)
+        for rank, weight in ((low, low + 1 - at), (low + 1, at - low)):
+            picks.append(F.struct(F.lit(name).alias("name"), rank.alias("rank"), weight.alias("weight")))
+    here = F.filter(
+        F.array(*picks),
+        lambda p: (p.weight > 0) & (p.rank >= F.col("_before")) & (p.rank < F.col("_before") + F.col("_n")),
     )
-    # ranks are 1-based; targets are 0-based positions
-    r1 = F.col("_k1") + 1
-    r2 = F.col("_k2") + 1
-    hit1 = (F.col("_lo") <= r1) & (r1 <= F.col("_hi"))
-    hit2 = (F.col("_lo") <= r2) & (r2 <= F.col("_hi"))
-    picked = (
-        ranks.join(F.broadcast(targets), keys)
-        .where(hit1 | hit2)
-        .groupBy(*keys, "_name", "_pos", "_k1", "_k2")
-        .agg(
-            F.max(F.when(hit1, F.col(value))).alias("_v1"),
-            F.max(F.when(hit2, F.col(value))).alias("_v2"),
+    wanted = located.select(*keys, "_bin", "_before", here.alias("_picks")).where(F.size("_picks") > 0)
+
+    running = Window.partitionBy(*keys, "_bin").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = F.col("_before") + F.col("_upto")
+    found = (
+        counts.join(broadcast_counted(wanted), [*keys, "_bin"])
+        .withColumn("_upto", F.sum("_c").over(running))
+        .select(
+            *keys, value, F.inline(F.filter("_picks", lambda p: (p.rank >= end - F.col("_c")) & (p.rank < end)))
         )
     )
-    interpolated = F.when(F.col("_k1") == F.col("_k2"), F.col("_v1")).otherwise(
-        (F.col("_k2") - F.col("_pos")) * F.col("_v1") + (F.col("_pos") - F.col("_k1")) * F.col("_v2")
-    )
-    pct = (
-        picked.select(*keys, "_name", interpolated.alias("_q"))
-        .groupBy(*keys)
-        .agg(*[F.max(F.when(F.col("_name") == name, F.col("_q"))).alias(name) for name, _ in fractions])
+    percentiles = found.groupBy(*keys).agg(
+        *[F.sum(F.when(F.col("name") == name, F.col("weight") * F.col(value))).alias(name) for name, _ in fractions]
     )
-    return groups.join(pct, keys)
+    return groups.join(percentiles, keys)
 
 
 def exact_percentiles(
-    df: DataFrame, keys: list[str], value: str, fractions: list[tuple[str, float]], bins: int = DEFAULT_BINS
+    df: DataFrame, keys: list[str], value: str, fractions: list[tuple[str, float]], bins: int | None = None
 ) -> DataFrame:
     """Exact percentiles per group, as columns named by ``fractions``."""
     out = exact_distribution(df, keys, value, fractions, bins)
