@@ -168,21 +168,30 @@ def compliance_report(
     ``mean`` is set for annual rows only; ``n`` counts hours with a value
     (annual), days (daily) or readings (hourly).  The readings are aggregated
     once, per station, parameter and day; all limits are judged on that table.
-    A day keeps its values, at most those of 24 hours, for the hourly limits.
+    A day counts its hours above each of its parameter's hourly thresholds.
 
     With ``period``, the first and last local date, only its days count, but
     whether a year is covered is still judged on all readings given.
     """
-    limits = broadcast_checked(limits_catalog(pollutants).where(F.col("basis").isNotNull()).drop("legend"))
-    days = _for_limited(readings, limits).groupBy(
+    limits = limits_catalog(pollutants).where(F.col("basis").isNotNull()).drop("legend")
+    hourly_limits = limits.where(F.col("basis") == "hour").groupBy("parameter").agg(
+        F.array_sort(F.collect_set("threshold")).alias("_hourly")
+    )
+    most = hourly_limits.agg(F.max(F.size("_hourly"))).first()[0] or 0
+    thresholds = broadcast_checked(hourly_limits)
+    limits = broadcast_checked(limits.join(thresholds, "parameter", "left"))
+    days = _for_limited(readings, limits).join(thresholds, "parameter", "left").groupBy(
         "station_id", "parameter", cal.local_date("zeit", offset_hours).alias("date")
     ).agg(
         F.avg("value").alias("_mean"), F.sum("value").alias("_sum"), exact_sum().alias("_sum_u"),
-        F.count("value").alias("_n"), F.count(F.lit(1)).alias("_readings"), F.collect_list("value").alias("_values"),
+        F.count("value").alias("_n"), F.count(F.lit(1)).alias("_readings"),
+        *[F.count_if(F.col("value") > F.get("_hourly", F.lit(i))).alias(f"_above_{i}") for i in range(most)],
     )
     hourly, has_value = F.col("basis") == "hour", F.col("_n") > 0
     day_above = F.coalesce(mean_above("_mean", "_sum_u", "_n", "threshold"), F.lit(False)).cast("int")
-    hours_above = F.size(F.filter("_values", lambda v: v > F.col("threshold")))
+    above_each = F.array(*[F.col(f"_above_{i}") for i in range(most)]).cast("array<bigint>")
+    place = F.array_position("_hourly", F.col("threshold")).cast("int") - 1
+    hours_above = F.coalesce(F.get(above_each, place), F.lit(0))
     judged = days.join(limits, "parameter").select(
         "station_id", "parameter", "limit_name", "basis", F.year("date").alias("year"), "threshold", "allowed",
         (F.lit(True) if period is None else F.col("date").between(*(F.lit(d).cast("date") for d in period))).alias("_chosen"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogline.operators import compliance as co
 from smogline.operators.filters import filter_years
@@ -101,10 +102,8 @@ def network_compliance_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 def station_breach_ranking(spark: SparkSession, base: str) -> DataFrame:
     """Top 10 station-years per daily or hourly limit by exceedances."""
-    readings = network_readings(spark, base)
-    p = pollutants(spark, base)
-    counted = co.daily_exceedances(readings, p).unionByName(co.hourly_exceedances(readings, p))
-    return conform(co.station_breach_ranking(counted), RANKING)
+    report = co.compliance_report(network_readings(spark, base), pollutants(spark, base))
+    return conform(co.station_breach_ranking(report.where(F.col("basis") != "year")), RANKING)
 
 
 DATA_CAPTURE = (
