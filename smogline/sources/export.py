@@ -42,14 +42,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, station_id, kind ('blank', 'header',
     'reject' or 'data'), reason (for rejects), zeit, pm10, pm2_5, o3.
-    Copies of one (file_name, line_no) count once.
+    A file's line numbers are unique, so lines are parsed where they are read.
     """
-    unique = lines.dropDuplicates(["file_name", "line_no"])
     text = _clean(F.col("line"))
     headers = broadcast_counted(
-        unique.where(F.col("line_no") == 1).select("file_name", _fields(text).alias("header"))
+        lines.where(F.col("line_no") == 1).select("file_name", _fields(text).alias("header"))
     )
-    body = unique.where(F.col("line_no") > 1).select(
+    body = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "station_id", text.alias("text"), _fields(text).alias("fields")
     )
     rows = body.join(headers, "file_name", "left")

@@ -6,11 +6,11 @@ landing folder can feed the same jobs as the stored Parquet tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smogline.sources.catalog import broadcast_checked
+from smogline.sources.catalog import broadcast_checked, broadcast_counted
 from smogline.sources.tables import GUIDELINE, SCHEMAS
 
 
@@ -92,16 +92,23 @@ def read_export_files(spark: SparkSession, path: str, stations: DataFrame) -> Da
     """CSV exports saved under a folder per station code, as ``export_lines``
     rows (file_name, line_no, line, station_id).
 
-    Line numbers need a file's lines in order, so each file is read whole;
-    an export holds one station's history, which bounds a file.
+    Large files are read by many tasks, each a block of the file. A line's number
+    is its place in its block plus the lines of the file's earlier blocks.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file_name"), "value"
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+        .select("file_name", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     )
     codes = broadcast_checked(stations.select("station_id", "code"))
-    lines = files.select(
-        "file_name",
-        _parent_folder(F.col("file_name")).alias("code"),
-        F.posexplode(F.split("value", "\n")).alias("i", "line"),
-    ).join(codes, "code")
-    return lines.select("file_name", (F.col("i") + 1).cast("long").alias("line_no"), "line", "station_id")
+    numbered = lines.join(broadcast_counted(blocks), ["file_name", "block"])
+    return numbered.withColumn("code", _parent_folder(F.col("file_name"))).join(codes, "code").select(
+        "file_name", (F.col("before") + F.col("place") - F.col("first") + 1).alias("line_no"), "line", "station_id"
+    )

@@ -70,3 +70,25 @@ def test_filters(spark):
     assert [r.value for r in filters.filter_dates(df, "2019-12-31", "2019-12-31").collect()] == [1.0]
     assert [r.value for r in filters.filter_period(df, year=2020, month=6).collect()] == [3.0]
     assert sorted(r.value for r in filters.select_series(df, [" PM10 "], [1]).collect()) == [1.0, 2.0, 4.0]
+
+
+def test_lines_of_a_file_read_by_many_tasks_keep_their_numbers(spark, scratch):
+    folder = os.path.join(scratch, "mc010")
+    os.makedirs(folder)
+    written = {}
+    for name, n in (("long.csv", 700), ("short.csv", 3)):
+        written[name] = ["" if i % 50 == 7 else f"{name};{i};" + "x" * (i % 23) for i in range(n)]
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write("\n".join(written[name]) + "\n")
+    stations = spark.createDataFrame([(7, "mc010")], "station_id bigint, code string")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
+    try:
+        lines = read_export_files(spark, os.path.join(scratch, "*"), stations)
+        assert lines.rdd.getNumPartitions() > 10
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    for name, expected in written.items():
+        got = sorted((r.line_no, r.line) for r in rows if r.file_name.endswith("/" + name))
+        assert got == list(enumerate(expected, start=1))
