@@ -14,6 +14,7 @@ from smogline.functions.stats import exact_sum, mean_above, mean_margin
 from smogline.operators.quantiles import approx_percentiles
 from smogline.operators.reshape import shortest_decimal
 from smogline.sources.feed import parse_iso_instant
+from smogline.sources.shared_store import EXPORT, add_rows, current_rows
 from smogline.sources.sinks import write_by_year
 
 
@@ -69,8 +70,8 @@ def test_a_load_keeps_other_stations_rows(spark, scratch):
     store = os.path.join(scratch, "store")
     for station in (5, 6, 5):
         rows = [(station, dt.datetime(2020, 1, 1 + d, 12), 1.0 * d) for d in range(3)]
-        write_by_year(spark.createDataFrame(rows, "station long, zeit timestamp, pm10 double"), store, owner="station")
-    got = spark.read.parquet(store).groupBy("station").count().collect()
+        add_rows(spark.createDataFrame(rows, "station long, zeit timestamp, pm10 double"), store, EXPORT)
+    got = current_rows(spark, store).groupBy("station").count().collect()
     assert sorted((r.station, r["count"]) for r in got) == [(5, 3), (6, 3)]
 
 
