@@ -127,3 +127,11 @@ def test_exact_distribution_matches_numpy(spark, rows, bins):
         assert got[g].min == values.min() and got[g].max == values.max()
         for name, p in fr:
             assert got[g][name] == pytest.approx(np.percentile(values, p * 100), rel=1e-9, abs=1e-6)
+
+
+def test_ranges_of_a_dense_group_hold_equally_many_values(spark):
+    # nearly all values lie within a thousandth, a few far away
+    dense = spark.range(40_000).select(F.lit("g").alias("g"), (1 + F.col("id") / 4e7).alias("v"))
+    far = spark.range(100).select(F.lit("g").alias("g"), (F.col("id") * 1e6).alias("v"))
+    sizes = [r["count"] for r in quantiles._value_counts(dense.union(far), ["g"], "v", 16).groupBy("_bin").count().collect()]
+    assert len(sizes) == 16 and max(sizes) <= 2 * np.median(sizes)
