@@ -15,6 +15,7 @@ from tests.helpers import pollutants, readings, utc
 GROUPED = {
     "trend": lambda r, c: profiles.trend(r),
     "series_summary": lambda r, c: profiles.series_summary(profiles.trend(r)),
+    "heatmap": lambda r, c: profiles.heatmap(r),
 }
 
 
