@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import calendar as cal
+from smogline.operators.buckets import spread
 from smogline.sources.catalog import broadcast_checked, normalize_parameter, validity
 
 
 def reading_conflicts(readings: DataFrame) -> DataFrame:
     """Hours where one station reports one parameter with two or more distinct
     values (a missing value counts as one); extremes over the present ones."""
-    agg = readings.groupBy("station_id", "parameter", "zeit").agg(
+    hours = spread(readings, "station_id", "parameter", "zeit")
+    agg = hours.groupBy("station_id", "parameter", "zeit").agg(
         F.count(F.lit(1)).alias("n_values"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),

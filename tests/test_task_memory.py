@@ -16,6 +16,7 @@ GROUPED = {
     "trend": lambda r, c: profiles.trend(r),
     "series_summary": lambda r, c: profiles.series_summary(profiles.trend(r)),
     "heatmap": lambda r, c: profiles.heatmap(r),
+    "reading_conflicts": lambda r, c: validation.reading_conflicts(r),
 }
 
 
