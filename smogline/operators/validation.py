@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from smogline.functions import calendar as cal
 from smogline.operators.buckets import spread
 from smogline.sources.catalog import broadcast_checked, normalize_parameter, validity
+from smogline.sources.tables import nan_to_null
 
 
 def reading_conflicts(readings: DataFrame) -> DataFrame:
@@ -29,53 +30,35 @@ def reading_quality_report(
     masked by ``valid_from``, other negative values, raw code variants, and
     whether the catalogue knows the parameter.
 
-    Stage one groups by (station, parameter, raw code, hour, value) so that
-    repeated copies collapse in the map-side partial aggregate; the later
-    stages only see distinct keys.
+    Stage one counts equal rows, so that repeated copies collapse in the
+    map-side partial aggregate; all else follows from a row's own columns and
+    is worked out on the distinct rows.
     """
     valid = broadcast_checked(validity(pollutants).withColumn("known", F.lit(True)))
-    value = F.col("value")
-    is_nan = F.isnan(value)
-    vnorm = F.when(~is_nan, value)
-    rows = observations.select(
-        "station_id",
-        normalize_parameter("parameter").alias("parameter"),
-        F.col("parameter").alias("raw"),
-        "zeit",
-        vnorm.alias("v"),
-        is_nan.alias("is_nan"),
-        value.isNull().alias("is_null"),
-    ).join(valid, "parameter", "left")
-    masked = F.col("v").isNotNull() & F.col("valid_from").isNotNull() & (
-        cal.local_date("zeit", offset_hours) < F.col("valid_from")
-    )
-    stage1 = rows.groupBy("station_id", "parameter", "raw", "zeit", "v").agg(
-        F.count(F.lit(1)).alias("c"),
-        F.count_if("is_nan").alias("c_nan"),
-        F.count_if("is_null").alias("c_null"),
-        F.count_if(masked).alias("c_masked"),
-        F.count_if(~masked & (F.col("v") < 0)).alias("c_negative"),
-        F.max(F.coalesce("known", F.lit(False))).alias("known"),
+    value, v = F.col("value"), F.col("v")
+    copies = observations.groupBy("station_id", F.col("parameter").alias("raw"), "zeit", "value").agg(
+        F.count(F.lit(1)).alias("c")
     )
-    per_row = stage1.groupBy("station_id", "parameter", "zeit", "v").agg(
-        F.sum("c").alias("c"),
-        F.sum("c_nan").alias("c_nan"),
-        F.sum("c_null").alias("c_null"),
-        F.sum("c_masked").alias("c_masked"),
-        F.sum("c_negative").alias("c_negative"),
-        F.max("known").alias("known"),
+    rows = copies.select(
+        "station_id", normalize_parameter("raw").alias("parameter"), "zeit", nan_to_null("value").alias("v"), "c",
+        F.when(F.isnan(value), F.col("c")).otherwise(0).alias("c_nan"),
+        F.when(value.isNull(), F.col("c")).otherwise(0).alias("c_null"),
     )
+    per_row = spread(rows, "station_id", "parameter", "zeit").groupBy("station_id", "parameter", "zeit", "v").agg(
+        *[F.sum(c).alias(c) for c in ("c", "c_nan", "c_null")]
+    ).join(valid, "parameter", "left")
+    masked = v.isNotNull() & F.coalesce(cal.local_date("zeit", offset_hours) < F.col("valid_from"), F.lit(False))
     totals = per_row.groupBy("station_id", "parameter").agg(
-        F.sum("c").cast("long").alias("n_rows"),
+        F.sum("c").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
-        F.sum("c_nan").cast("long").alias("n_nan"),
-        F.sum("c_null").cast("long").alias("n_null"),
-        F.sum("c_masked").cast("long").alias("n_masked"),
-        F.sum("c_negative").cast("long").alias("n_negative"),
-        F.max("known").alias("known"),
+        F.sum("c_nan").alias("n_nan"),
+        F.sum("c_null").alias("n_null"),
+        F.sum(F.when(masked, F.col("c")).otherwise(0)).alias("n_masked"),
+        F.sum(F.when(~masked & (v < 0), F.col("c")).otherwise(0)).alias("n_negative"),
+        F.max(F.coalesce("known", F.lit(False))).alias("known"),
     )
     codes = (
-        stage1.select("station_id", "parameter", "raw")
+        observations.select("station_id", normalize_parameter("parameter").alias("parameter"), F.col("parameter").alias("raw"))
         .distinct()
         .groupBy("station_id", "parameter")
         .agg(F.count(F.lit(1)).alias("n_raw_codes"))

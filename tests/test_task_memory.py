@@ -17,6 +17,7 @@ GROUPED = {
     "series_summary": lambda r, c: profiles.series_summary(profiles.trend(r)),
     "heatmap": lambda r, c: profiles.heatmap(r),
     "reading_conflicts": lambda r, c: validation.reading_conflicts(r),
+    "reading_quality_report": validation.reading_quality_report,
     "reportable_means": lambda r, c: compliance.reportable_means(r),
 }
 
