@@ -20,6 +20,7 @@ GROUPED = {
     "reading_quality_report": validation.reading_quality_report,
     "reportable_means": lambda r, c: compliance.reportable_means(r),
     "compliance_report": compliance.compliance_report,
+    "network_compliance_matrix": lambda r, c: compliance.network_compliance_matrix(compliance.compliance_report(r, c)),
 }
 
 
