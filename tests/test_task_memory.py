@@ -21,6 +21,7 @@ GROUPED = {
     "reportable_means": lambda r, c: compliance.reportable_means(r),
     "compliance_report": compliance.compliance_report,
     "network_compliance_matrix": lambda r, c: compliance.network_compliance_matrix(compliance.compliance_report(r, c)),
+    "station_breach_ranking": lambda r, c: compliance.station_breach_ranking(compliance.compliance_report(r, c)),
 }
 
 
