@@ -22,6 +22,9 @@ GROUPED = {
     "compliance_report": compliance.compliance_report,
     "network_compliance_matrix": lambda r, c: compliance.network_compliance_matrix(compliance.compliance_report(r, c)),
     "station_breach_ranking": lambda r, c: compliance.station_breach_ranking(compliance.compliance_report(r, c)),
+    "zone_compliance": lambda r, c: compliance.zone_compliance(
+        compliance.compliance_report(r, c), r.sparkSession.createDataFrame([(1, "urban")], "station_id bigint, zone string")
+    ),
 }
 
 
