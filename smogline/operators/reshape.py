@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import calendar as cal
+from smogline.operators.buckets import by_series_year
 from smogline.sources.readings import mask_invalid
 from smogline.sources.tables import STORE_PARAMETERS, nan_to_null
 
@@ -23,7 +24,8 @@ def pivot_daily_means(readings: DataFrame, parameters: list[str], offset_hours:
     conditional means, with no extra pass to discover the values.
     """
     d = cal.local_date("zeit", offset_hours)
-    return readings.groupBy("station_id", d.alias("date")).pivot("parameter", parameters).agg(F.avg("value"))
+    sent = by_series_year(readings, offset_hours)
+    return sent.groupBy("station_id", d.alias("date")).pivot("parameter", parameters).agg(F.avg("value"))
 
 
 def calendar_columns(zeit: DataFrame, offset_hours: int = cal.DEFAULT_OFFSET_HOURS) -> DataFrame:

@@ -25,6 +25,7 @@ GROUPED = {
     "zone_compliance": lambda r, c: compliance.zone_compliance(
         compliance.compliance_report(r, c), r.sparkSession.createDataFrame([(1, "urban")], "station_id bigint, zone string")
     ),
+    "pivot_daily_means": lambda r, c: reshape.pivot_daily_means(r, ["p", "q"]),
 }
 
 
