@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -16,8 +17,10 @@ BATCH_BYTES = 2_000_000
 
 
 def free_memory() -> None:
-    """Give back what Arrow keeps for later, so that an idle Python worker leaves its room to others."""
+    """Give back what Arrow and the C library keep for later, so that an idle Python worker leaves its room to others."""
     pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):  # glibc has it
+        trim(0)
 
 
 def held_out() -> Column:
@@ -31,10 +34,17 @@ def draw(documents: DataFrame, rows: int) -> DataFrame:
     return documents.filter(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) <= share * (1 << 20)).limit(2 * rows)
 
 
-def per_document(documents: DataFrame, schema: str, work: Callable[[list[str]], dict[str, list]], carry: bool = False) -> DataFrame:
+def per_document(
+    documents: DataFrame,
+    schema: str,
+    work: Callable[[list[str]], dict[str, list]],
+    carry: bool = False,
+    forget: Callable[[], None] = lambda: None,
+) -> DataFrame:
     """doc_id, held_out and the columns that ``work`` gives for a list of whole texts; a null text is passed as None.
 
-    With ``carry``, each input row goes along as the struct ``row``.
+    With ``carry``, each input row goes along as the struct ``row``. ``forget`` runs at the end
+    of each task and drops what ``work`` remembers: Spark keeps the worker, and what it holds, for later tasks.
     """
     own = [held_out().alias("held_out"), F.col("doc_id").cast("long").alias("doc_id")]
     rows = documents.select(*own, F.struct(*documents.columns).alias("row") if carry else F.col("text").cast("string").alias("text"))
@@ -49,6 +59,8 @@ def per_document(documents: DataFrame, schema: str, work: Callable[[list[str]],
                 found = work(texts.slice(i, j - i).to_pylist())
                 columns = [pa.array(found[k.name], k.type) if k.name in found else batch.column(k.name).slice(i, j - i) for k in kinds]
                 yield pa.RecordBatch.from_arrays(columns, names=kinds.names)
+        batch = texts = found = columns = None
+        forget()
         free_memory()
 
     return rows.mapInArrow(run, result)

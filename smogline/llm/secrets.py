@@ -168,21 +168,25 @@ class Tagger:
         self.weights, self.steps, self.triples = np.zeros((BUCKETS, 3)), np.zeros((3, 3)), np.asarray(usual, np.int32)
         self.names = {"": 0}  # of words met near runs while learning; others say nothing
         self.steps[OUT, IN] = -1e4  # a secret begins before it goes on
-        self.forget()
+        self.prepare()
 
     def __getstate__(self) -> dict:
         return {k: getattr(self, k) for k in ("weights", "steps", "triples", "names")}
 
     def __setstate__(self, state: dict) -> None:
         self.__dict__.update(state)
+        self.prepare()
+
+    def prepare(self) -> None:
+        """Work out what follows from the weights and triples alone, and start with an empty store of words."""
+        self.usual = np.zeros(1 << 24, bool)
+        self.usual[self.triples] = True
+        self.near = self.weights[np.array([_near(n) for n in self.names])].sum(axis=2)
         self.forget()
 
     def forget(self) -> None:
         """Start the store of words anew: what each adds to the scores near it, and to those of its own tokens."""
         self.known: dict[str, int] = {}
-        self.usual = np.zeros(1 << 24, bool)
-        self.usual[self.triples] = True
-        self.near = self.weights[np.array([_near(n) for n in self.names])].sum(axis=2)
         self.name, self.own = np.zeros(0, np.int64), np.zeros((0, 3))
         self.first, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
@@ -224,7 +228,7 @@ class Tagger:
             step = rate * (1 - turn / rounds)
             self.weights += step * change / np.sqrt(past)
             self.steps += step * change_steps / np.sqrt(past_steps)
-        self.forget()
+        self.prepare()
         return self
 
     def learn(self, words: list[str]) -> np.ndarray:
@@ -395,7 +399,7 @@ def find_secrets(documents: DataFrame, tagger: Tagger | None = None) -> DataFram
     """Per document: counts by pattern, spans as text and their digest, and ``found``, the spans as rows."""
     shared = documents.sparkSession.sparkContext.broadcast(tagger or learn_secrets(documents))
     schema = "n_assign long, n_access long, n_hex long, base_sha256 string, spans string, found array<struct<kind string, start long, end long>>"
-    return per_document(documents, schema, lambda texts: scan_texts(shared.value, texts)).drop("held_out")
+    return per_document(documents, schema, lambda texts: scan_texts(shared.value, texts), forget=lambda: shared.value.forget()).drop("held_out")
 
 
 def redact(text: str | None, more: list[tuple[int, int]]) -> str | None:
@@ -413,5 +417,9 @@ def redact(text: str | None, more: list[tuple[int, int]]) -> str | None:
 def redact_secrets(documents: DataFrame, tagger: Tagger | None = None) -> DataFrame:
     """The same rows and columns, with every secret in the texts replaced."""
     shared = documents.sparkSession.sparkContext.broadcast(tagger or learn_secrets(documents))
-    rows = per_document(documents, "clean string", lambda texts: {"clean": list(map(redact, texts, tagged(shared.value, texts)))}, carry=True)
+
+    def clean(texts: list[str | None]) -> dict[str, list]:
+        return {"clean": list(map(redact, texts, tagged(shared.value, texts)))}
+
+    rows = per_document(documents, "clean string", clean, carry=True, forget=lambda: shared.value.forget())
     return rows.select(*(F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))

@@ -186,3 +186,26 @@ def test_targets_and_flow():
     assert source_targets({"a": 10, "b": 100, None: 100}) == {"a": 20.0, "b": pytest.approx(590 / 3 - 1.6667 + 0.0, abs=5), None: pytest.approx(98.3, abs=5)}
     flows = route([(("a", "b"), 100), (("a",), 50)], {"a": 90.0, "b": 60.0})
     assert flows == {("a", "b"): {"a": 40, "b": 60}, ("a",): {"a": 50}}  # no word twice
+
+
+class Noting(Tagger):
+    """A tagger that writes down how many words it knew whenever it forgets them."""
+
+    notes: str | None = None
+
+    def __getstate__(self):
+        return super().__getstate__() | {"notes": self.notes}
+
+    def forget(self):
+        if self.notes and hasattr(self, "known"):
+            with open(self.notes, "a") as file:
+                file.write(f"{len(self.known)}\n")
+        super().forget()
+
+
+@pytest.mark.parametrize("scan", [find_secrets, redact_secrets])
+def test_tasks_forget_their_words_at_the_end(spark, docs, tmp_path, scan):
+    tagger = Noting()
+    tagger.notes = str(tmp_path / "notes")
+    assert len(scan(docs, tagger).collect()) == docs.count()
+    assert max(map(int, (tmp_path / "notes").read_text().split())) > 0
