@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smogline.operators import compliance, profiles, reshape, validation
 from smogline.operators.buckets import by_series_year
+from smogline.sources.readings import clean_readings
 from tests.helpers import pollutants, readings, utc
 
 GROUPED = {
@@ -28,6 +29,8 @@ GROUPED = {
     "pivot_daily_means": lambda r, c: reshape.pivot_daily_means(r, ["p", "q"]),
 }
 
+CLEANED = ["heatmap"]
+
 
 def made_up(spark):
     return readings(spark, [(s, p, utc(y, 3, d), float(d)) for s in (1, 2) for p in "pq" for y in (2019, 2020) for d in range(1, 29)])
@@ -46,3 +49,22 @@ def test_groups_are_built_apart_from_the_removal_of_copies(spark, name):
     with contextlib.redirect_stdout(io.StringIO()) as plan:
         GROUPED[name](made_up(spark).distinct(), limits).explain()
     assert "REPARTITION_BY_NUM" in plan.getvalue()
+
+
+def merged_shuffles(rows, column: str) -> list[str]:
+    """Shuffles by this column whose parts Spark may merge into few large ones."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain()
+    return [line for line in plan.getvalue().splitlines() if "ENSURE_REQUIREMENTS" in line and column in line]
+
+
+@pytest.mark.parametrize("name", CLEANED)
+def test_copies_are_not_removed_in_merged_parts(spark, name):
+    limits = pollutants(spark, [("p", "daily", "datum", 3, 20.0), ("q", "hourly", "stunde", 3, 20.0)])
+    assert merged_shuffles(GROUPED[name](clean_readings(made_up(spark), limits), limits), "zeit") == []
+
+
+def test_copies_from_many_parts_count_once(spark):
+    raw = readings(spark, [(1, p, utc(2020, 1, 1), v) for p in ("p", " P") for v in (0.0, -0.0, 5.0, None, float("nan"))] * 20)
+    rows = clean_readings(raw.repartition(7), pollutants(spark)).collect()
+    assert sorted((r.value is not None, r.value or 0.0) for r in rows) == [(False, 0.0), (True, 0.0), (True, 5.0)]
