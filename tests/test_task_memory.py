@@ -29,7 +29,7 @@ GROUPED = {
     "pivot_daily_means": lambda r, c: reshape.pivot_daily_means(r, ["p", "q"]),
 }
 
-CLEANED = ["heatmap"]
+CLEANED = ["heatmap", "series_summary"]
 
 
 def made_up(spark):
@@ -64,7 +64,19 @@ def test_copies_are_not_removed_in_merged_parts(spark, name):
     assert merged_shuffles(GROUPED[name](clean_readings(made_up(spark), limits), limits), "zeit") == []
 
 
+def test_means_of_hours_are_not_built_in_merged_parts(spark):
+    assert merged_shuffles(profiles.series_summary(profiles.trend(made_up(spark))), "bucket") == []
+
+
 def test_copies_from_many_parts_count_once(spark):
     raw = readings(spark, [(1, p, utc(2020, 1, 1), v) for p in ("p", " P") for v in (0.0, -0.0, 5.0, None, float("nan"))] * 20)
     rows = clean_readings(raw.repartition(7), pollutants(spark)).collect()
     assert sorted((r.value is not None, r.value or 0.0) for r in rows) == [(False, 0.0), (True, 0.0), (True, 5.0)]
+
+
+def test_a_week_of_two_years_has_one_mean_and_missing_times_stay(spark):
+    raw = readings(spark, [(1, "p", utc(2019, 12, 31, 6), 1.0), (1, "p", utc(2020, 1, 1, 6), 4.0), (1, "p", None, 7.0)])
+    rows = profiles.trend(raw).collect()
+    assert [(str(r.bucket)[:10], r.mean) for r in rows if r.grain == "week" and r.bucket] == [("2020-01-01", 2.5)]
+    assert sorted(r.mean for r in rows if r.grain == "year" and r.bucket) == [1.0, 4.0]
+    assert [r.mean for r in rows if r.bucket is None] == [7.0] * 5
