@@ -29,7 +29,7 @@ GROUPED = {
     "pivot_daily_means": lambda r, c: reshape.pivot_daily_means(r, ["p", "q"]),
 }
 
-CLEANED = ["heatmap", "series_summary", "network_compliance_matrix", "station_breach_ranking"]
+CLEANED = ["heatmap", "series_summary", "network_compliance_matrix", "station_breach_ranking", "zone_compliance"]
 
 
 def made_up(spark):
