@@ -23,9 +23,9 @@ def pivot_daily_means(readings: DataFrame, parameters: list[str], offset_hours:
     With the parameter list given, the pivot is one aggregation of
     conditional means, with no extra pass to discover the values.
     """
-    d = cal.local_date("zeit", offset_hours)
-    sent = by_series_year(readings, offset_hours)
-    return sent.groupBy("station_id", d.alias("date")).pivot("parameter", parameters).agg(F.avg("value"))
+    sent = by_series_year(readings, offset_hours, series=["station_id"])
+    days = sent.groupBy("station_id", "year", "date").pivot("parameter", parameters).agg(F.avg("value"))
+    return days.select("station_id", "date", *[F.col(f"`{p}`") for p in parameters])
 
 
 def calendar_columns(zeit: DataFrame, offset_hours: int = cal.DEFAULT_OFFSET_HOURS) -> DataFrame:

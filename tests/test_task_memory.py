@@ -20,6 +20,7 @@ GROUPED = {
     "reading_conflicts": lambda r, c: validation.reading_conflicts(r),
     "reading_quality_report": validation.reading_quality_report,
     "reportable_means": lambda r, c: compliance.reportable_means(r),
+    "daily_exceedances": compliance.daily_exceedances,
     "compliance_report": compliance.compliance_report,
     "network_compliance_matrix": lambda r, c: compliance.network_compliance_matrix(compliance.compliance_report(r, c)),
     "station_breach_ranking": lambda r, c: compliance.station_breach_ranking(compliance.compliance_report(r, c)),
@@ -30,6 +31,7 @@ GROUPED = {
 }
 
 CLEANED = ["heatmap", "series_summary", "network_compliance_matrix", "station_breach_ranking", "zone_compliance"]
+DAILY = ["reportable_means", "daily_exceedances", "compliance_report", "pivot_daily_means", "network_compliance_matrix"]
 
 
 def made_up(spark):
@@ -64,6 +66,14 @@ def test_copies_are_not_removed_in_merged_parts(spark, name):
     assert merged_shuffles(GROUPED[name](clean_readings(made_up(spark), limits), limits), "zeit") == []
 
 
+@pytest.mark.parametrize("name", DAILY)
+def test_days_are_not_built_in_merged_parts(spark, scratch, name):
+    pollutants(spark, [("p", "daily", "datum", 3, 20.0), ("q", "hourly", "stunde", 3, 20.0)]).write.parquet(f"{scratch}/limits")
+    limits = spark.read.parquet(f"{scratch}/limits")  # a file's size is known, so it is broadcast
+    shuffles = merged_shuffles(GROUPED[name](clean_readings(made_up(spark), limits), limits), "station_id")
+    assert [line for line in shuffles if "parameter" in line and "limit_name" not in line] == []
+
+
 def test_means_of_hours_are_not_built_in_merged_parts(spark):
     assert merged_shuffles(profiles.series_summary(profiles.trend(made_up(spark))), "bucket") == []
 
