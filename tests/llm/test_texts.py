@@ -73,6 +73,19 @@ def test_encoding_round_trip(docs, none):
     assert encode_documents(none, path).count() == 0
 
 
+def test_words_share_their_pieces():
+    tokenizers = pytest.importorskip("tokenizers")
+    plain = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder = Encoder(plain.to_str())
+    texts = ["Harbour, (harbour) HARBOUR! 7harbour's", "They'll don't DON'T 'tis x'y rock'n'roll", "e\u0301a.\u00c9, a\u00a0b \u0130x 12a.5--b", "", None, " \n"]
+    texts += ["one<|endoftext|>two", "<|ENDOFTEXT|> One.", "\x1ca\x00b \x85 c"]
+    for some in (texts[:1], texts):
+        got = encode_texts(encoder, some, with_ids=True)
+        assert [x.tolist() for x in got["ids"]] == [plain.encode(t or "", add_special_tokens=False).ids for t in some]
+        if len(some) == 1:
+            assert sorted(w for w in encoder.words if b"harbour" in w.lower()) == [b"7harbour's", b"harbour"]
+
+
 def test_a_tokenizer_whose_tokens_hold_spaces():
     tokenizers = pytest.importorskip("tokenizers")
     signs = sorted(tokenizers.pre_tokenizers.ByteLevel.alphabet())
