@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from smogline.operators import compliance, profiles, reshape, validation
+from smogline.operators import buckets, compliance, profiles, reshape, validation
 from smogline.operators.buckets import by_series_year
 from smogline.sources.readings import clean_readings
 from tests.helpers import pollutants, readings, utc
@@ -31,6 +31,7 @@ GROUPED = {
 }
 
 CLEANED = ["heatmap", "series_summary", "network_compliance_matrix", "station_breach_ranking", "zone_compliance"]
+COUNTED = ["station_breach_ranking"]
 DAILY = ["reportable_means", "daily_exceedances", "compliance_report", "pivot_daily_means", "network_compliance_matrix", "station_breach_ranking", "zone_compliance"]
 
 
@@ -66,6 +67,16 @@ def test_copies_are_not_removed_in_merged_parts(spark, name):
     assert merged_shuffles(GROUPED[name](clean_readings(made_up(spark), limits), limits), "zeit") == []
 
 
+@pytest.mark.parametrize("name", COUNTED)
+def test_copies_are_removed_in_more_parts_the_more_rows_there_are(spark, monkeypatch, name):
+    monkeypatch.setattr(buckets, "ROWS_PER_TASK", 3)
+    limits = pollutants(spark, [("p", "daily", "datum", 3, 20.0), ("q", "hourly", "stunde", 3, 20.0)])
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        GROUPED[name](clean_readings(made_up(spark), limits), limits).explain()
+    shuffles = [line for line in plan.getvalue().splitlines() if "hashpartitioning" in line and "zeit" in line]
+    assert shuffles and all(", 75), REPARTITION_BY_NUM" in line for line in shuffles)  # 224 rows
+
+
 @pytest.mark.parametrize("name", DAILY)
 def test_days_are_not_built_in_merged_parts(spark, scratch, name):
     pollutants(spark, [("p", "daily", "datum", 3, 20.0), ("q", "hourly", "stunde", 3, 20.0)]).write.parquet(f"{scratch}/limits")
