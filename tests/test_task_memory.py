@@ -31,7 +31,7 @@ GROUPED = {
 }
 
 CLEANED = ["heatmap", "series_summary", "network_compliance_matrix", "station_breach_ranking", "zone_compliance"]
-COUNTED = ["station_breach_ranking"]
+COUNTED = ["station_breach_ranking", "zone_compliance"]
 DAILY = ["reportable_means", "daily_exceedances", "compliance_report", "pivot_daily_means", "network_compliance_matrix", "station_breach_ranking", "zone_compliance"]
 
 
